@@ -1,0 +1,21 @@
+"""The minimum slice of the conversion: current state and budget of every tender."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tenderflow.functions.values import plain_decimal
+from tenderflow.plans.feed import Feed
+
+
+def current_tender_snapshot(feed: Feed) -> DataFrame:
+    snap = feed.snapshot("full").filter(F.col("kind") == "tender")
+    folder = F.col("e.ContractFolderStatus")
+    project = folder["ProcurementProject"]
+    return snap.select(
+        "family", "entry_id", "record_id", "link", "effective_at", "status",
+        folder["ContractFolderID"].alias("file_number"),
+        F.get(project["Name"], 0).alias("subject"),
+        plain_decimal(project["BudgetAmount"]["TaxExclusiveAmount"]).alias("budget_net"),
+    )
