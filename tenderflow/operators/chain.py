@@ -63,21 +63,33 @@ def walk_chain(starts: DataFrame, links: DataFrame) -> DataFrame:
 
     ``starts``: ``node`` (start page ids, position 0); ``links``: ``src``, ``dst``
     with at most one link per ``src``.  Returns ``node``, ``pos``.
+
+    One state table holds, per page, its first-hit position so far (``pos``, NULL
+    while unreached) and the page 2^k hops ahead (``jump``).  A round joins the
+    table with itself on ``jump``: the join both squares every jump and offers
+    ``pos + 2^k`` to the page a reached page jumps to.  A grouped minimum keeps
+    the first hit.  One checkpointed table per round keeps lineage flat.
     """
-    reached = cut_lineage(starts.select("node", F.lit(0).alias("pos")))
-    jump = cut_lineage(links.select("src", "dst"))
-    size = reached.count()
+    linked = links.select(F.col("src").alias("node"), F.col("dst").alias("jump"))
+    start = starts.select("node", F.lit(0).alias("pos")).distinct()
+    state = cut_lineage(linked.join(start, "node", "full").select("node", "pos", "jump"))
+    size = state.filter(F.col("pos").isNotNull()).count()
     step = 1
     while size:
-        ahead = (reached.join(jump, reached["node"] == jump["src"])
-                 .select(jump["dst"].alias("node"), (reached["pos"] + F.lit(step)).alias("pos")))
-        grown = cut_lineage(reached.unionByName(ahead).groupBy("node").agg(F.min("pos").alias("pos")))
-        grown_size = grown.count()
+        a = state.alias("a")
+        b = state.select(F.col("node").alias("b_node"), F.col("jump").alias("b_jump"))
+        joined = a.join(b, F.col("a.jump") == F.col("b_node"), "left")
+        own = joined.select(F.col("a.node").alias("node"), F.col("a.pos").alias("pos"),
+                            F.col("b_jump").alias("jump"))
+        offered = (joined.filter(F.col("a.pos").isNotNull() & F.col("a.jump").isNotNull())
+                   .select(F.col("a.jump").alias("node"), (F.col("a.pos") + F.lit(step)).alias("pos"),
+                           F.lit(None).cast(state.schema["jump"].dataType).alias("jump")))
+        grown = cut_lineage(own.unionByName(offered).groupBy("node")
+                            .agg(F.min("pos").alias("pos"), F.max("jump").alias("jump")))
+        grown_size = grown.filter(F.col("pos").isNotNull()).count()
+        state = grown
         if grown_size == size:
             break
-        reached, size = grown, grown_size
-        a, b = jump.alias("a"), jump.alias("b")
-        jump = cut_lineage(a.join(b, F.col("a.dst") == F.col("b.src"))
-                           .select(F.col("a.src").alias("src"), F.col("b.dst").alias("dst")))
+        size = grown_size
         step *= 2
-    return reached.select("node", F.col("pos").cast("int").alias("pos"))
+    return state.filter(F.col("pos").isNotNull()).select("node", F.col("pos").cast("int").alias("pos"))

@@ -57,11 +57,14 @@ def first_by_key(rows: DataFrame) -> DataFrame:
 def expand_first_versions(keyed: DataFrame) -> DataFrame:
     """Rows of first versions with the first tombstone of their id when it applies.
 
-    It applies when it lies in the same store on a page visited no later than the
-    entry's page (a page's tombstones precede its entries).
+    It applies when its page is visited no later than the entry's page: an earlier
+    source, or the same source at the same or an earlier page (a page's tombstones
+    precede its entries).  Sources share one tombstone index, as in one sequential
+    read of all stores.
     """
     v, t = F.col("v"), F.col("t")
-    applies = (t["store"] == v["store"]) & (t["page_pos"] <= v["page_pos"])
+    applies = ((t["source_ord"] < v["source_ord"])
+               | ((t["source_ord"] == v["source_ord"]) & (t["page_pos"] <= v["page_pos"])))
     return keyed.filter(v.isNotNull()).select(
         "family", F.col("key").alias("entry_id"), "v.store", "v.source_ord", "v.page_pos", "v.item_pos",
         "v.landing_id", "v.link", "v.updated", "v.payload", "v.e",
@@ -77,16 +80,17 @@ def expand_first_tombstones(keyed: DataFrame) -> DataFrame:
 def attach_tombstones(firsts: DataFrame, tombs: DataFrame) -> DataFrame:
     """Left-join each first version with the first tombstone of its id.
 
-    The tombstone applies only when it lies in the same store on a page visited no
-    later than the entry's page (a page's tombstones precede its entries).  Adds
-    ``tomb_when`` and ``tomb_page_pos``.
+    The tombstone applies only when its page is visited no later than the entry's
+    page (a page's tombstones precede its entries).  Adds ``tomb_when`` and
+    ``tomb_page_pos``.
     """
     t = tombs.select(F.col("family").alias("_t_family"), F.col("ref").alias("_t_ref"),
-                     F.col("store").alias("_t_store"), F.col("page_pos").alias("tomb_page_pos"),
+                     F.col("source_ord").alias("_t_source"), F.col("page_pos").alias("tomb_page_pos"),
                      F.col("when").alias("tomb_when"))
-    cond = ((firsts["family"] == t["_t_family"]) & (firsts["entry_id"] == t["_t_ref"])
-            & (firsts["store"] == t["_t_store"]) & (t["tomb_page_pos"] <= firsts["page_pos"]))
-    return firsts.join(t, cond, "left").drop("_t_family", "_t_ref", "_t_store")
+    earlier = ((t["_t_source"] < firsts["source_ord"])
+               | ((t["_t_source"] == firsts["source_ord"]) & (t["tomb_page_pos"] <= firsts["page_pos"])))
+    cond = (firsts["family"] == t["_t_family"]) & (firsts["entry_id"] == t["_t_ref"]) & earlier
+    return firsts.join(t, cond, "left").drop("_t_family", "_t_ref", "_t_source")
 
 
 def lifecycle(updated: Column, when: Column, archive_after_ms: int = ARCHIVE_AFTER_MS):

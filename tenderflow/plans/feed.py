@@ -22,7 +22,7 @@ from tenderflow.functions.times import wall_time
 from tenderflow.operators import changes
 from tenderflow.operators.chain import choose_heads, page_edges, resolve_edges, walk_chain
 from tenderflow.operators.landing import current_copies, landing_meta
-from tenderflow.session import broadcast_if_small, cut_lineage
+from tenderflow.session import broadcast_if_small, cut_lineage, spread
 from tenderflow.sources.pages import change_rows, explode_entries, explode_tombstones, parse_pages
 
 PAGE_KEYS = ["family", "store", "source_ord", "page_pos", "landing_id"]
@@ -55,7 +55,7 @@ class Feed:
     def _with_text(self, meta: DataFrame) -> DataFrame:
         source = self._store if self._store is not None else self.pages
         text = source.select("landing_id", "xml")
-        return text.join(broadcast_if_small(meta), "landing_id")
+        return spread(text.join(broadcast_if_small(meta), "landing_id"), scan=source)
 
     @cached_property
     def edges(self) -> DataFrame:
@@ -72,7 +72,9 @@ class Feed:
     @cached_property
     def chain(self) -> DataFrame:
         """Reached pages: store, family, page_pos, page_name, landing_id, source_ord."""
-        reached = walk_chain(self.heads.select(F.col("landing_id").alias("node")), resolve_edges(self.edges))
+        parsed_heads = self.heads.join(self.edges.filter(F.col("page_state") == "feed").select("landing_id"),
+                                       "landing_id")
+        reached = walk_chain(parsed_heads.select(F.col("landing_id").alias("node")), resolve_edges(self.edges))
         meta = self.edges.select("landing_id", "store", "family", "page_name", "next_page")
         out = (reached.join(meta, reached["node"] == meta["landing_id"])
                .join(self.heads.select("store", "family", "source_ord"), ["store", "family"])

@@ -23,7 +23,7 @@ from tenderflow.operators.codes import decode
 from tenderflow.operators.landing import current_copies, duplicate_landings, retain, with_family
 from tenderflow.plans import tables
 from tenderflow.plans.feed import Feed
-from tenderflow.session import cut_lineage
+from tenderflow.session import cut_lineage, spread
 from tenderflow.sources.archives import unpack_archives, validate_archives
 from tenderflow.sources.codelists import read_code_lists
 from tenderflow.sources.links import extract_links
@@ -38,6 +38,12 @@ def _pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "feed_pages")
 
 
+def _spread_pages(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
+    """Selected columns of every landed page, spread over all cores for parsing."""
+    pages = _pages(spark, folder)
+    return spread(pages.select(*cols), scan=pages)
+
+
 def _feed(spark: SparkSession, folder: str) -> Feed:
     return Feed(_pages(spark, folder))
 
@@ -49,7 +55,7 @@ def _codes(spark: SparkSession, folder: str) -> DataFrame:
 # -- parsing every landing -------------------------------------------------------------
 def feed_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Entries of every parseable landed page with positions, ids, links, times and payload kind."""
-    parsed = parse_pages(_pages(spark, folder), level="entries")
+    parsed = parse_pages(_spread_pages(spark, folder, "landing_id", "xml"), level="entries")
     ent = explode_entries(parsed.filter(F.col("page_state") == "feed"), ["landing_id"])
     return ent.select("landing_id", "item_pos", F.col("e.id").alias("entry_id"),
                       F.get(F.col("e.link"), 0)["_href"].alias("link"), F.col("e.updated").alias("updated"),
@@ -58,13 +64,13 @@ def feed_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_tombstones(spark: SparkSession, folder: str) -> DataFrame:
     """Deletion markers of every parseable landed page with positions."""
-    parsed = parse_pages(_pages(spark, folder), level="entries")
+    parsed = parse_pages(_spread_pages(spark, folder, "landing_id", "xml"), level="entries")
     return explode_tombstones(parsed.filter(F.col("page_state") == "feed"), ["landing_id"])
 
 
 def page_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Next page of every parseable landing with a family (NULL when its last link is not next)."""
-    landed = with_family(_pages(spark, folder).select("landing_id", "store", "member_name", "xml"))
+    landed = with_family(_spread_pages(spark, folder, "landing_id", "store", "member_name", "xml"))
     parsed = parse_pages(landed, level="links").filter(F.col("page_state") == "feed")
     return parsed.select("landing_id", "store", "family", F.col("member_name").alias("page_name"),
                          next_name(next_link(F.col("page"))).alias("next_page"))
@@ -72,7 +78,7 @@ def page_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 def record_id_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Last path segment of entry ids and archive names, per entry of every parseable page."""
-    parsed = parse_pages(_pages(spark, folder).select("landing_id", "archive", "xml"), level="entries")
+    parsed = parse_pages(_spread_pages(spark, folder, "landing_id", "archive", "xml"), level="entries")
     ent = explode_entries(parsed.filter(F.col("page_state") == "feed"), ["landing_id", "archive"])
     return ent.select("landing_id", "item_pos", last_segment(F.col("e.id")).alias("record_id"),
                       last_segment(F.col("archive")).alias("archive_name"))
@@ -225,7 +231,7 @@ def deleted_records_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def bad_input_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Landed pages that cannot be parsed, and current entries without payload or link, with a reason."""
-    pages = with_family(_pages(spark, folder).select("landing_id", "member_name", "xml"))
+    pages = with_family(_spread_pages(spark, folder, "landing_id", "member_name", "xml"))
     states = parse_pages(pages, level="links").filter(F.col("page_state") != "feed")
     bad_pages = states.select("landing_id", F.lit(None).cast("string").alias("entry_id"),
                               F.concat(F.col("page_state"), F.lit("_page")).alias("reason"))

@@ -51,3 +51,28 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     inputs.  Larger inputs are returned unchanged and joined by shuffle.
     """
     return F.broadcast(df) if df.count() <= limit else df
+
+
+def parse_parallelism(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
+def needs_spreading(scan: DataFrame) -> bool:
+    """True when a file scan yields fewer partitions than the cluster has cores.
+
+    Parsing page text is CPU-bound.  A small table stored in a few row groups would
+    parse on a few cores; a large one already has many more splits than cores.
+    Call this on a plain scan (or a checkpointed table): it plans but runs nothing.
+    """
+    return scan.rdd.getNumPartitions() < parse_parallelism(scan.sparkSession)
+
+
+def spread(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Spread ``df`` evenly over all cores when ``scan`` (default ``df``) is under-split.
+
+    At scale the scan has more splits than cores and ``df`` is returned unchanged,
+    so no page text is shuffled just to parse it.
+    """
+    if needs_spreading(scan if scan is not None else df):
+        return df.repartition(parse_parallelism(df.sparkSession))
+    return df
