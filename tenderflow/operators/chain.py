@@ -15,7 +15,7 @@ its lineage with a reliable checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderflow.functions.names import expected_head, name_period, next_name
@@ -38,14 +38,14 @@ def choose_heads(copies: DataFrame) -> DataFrame:
     """Start page per (store, family) from current copies.
 
     The expected head name when present (``fallback`` false), else the copy with
-    the smallest (month number of its name, name).
+    the smallest (month number of its name, name).  A grouped minimum, so a
+    source with very many pages still combines map-side.
     """
     expected = F.col("member_name") == expected_head(F.col("family"))
-    w = Window.partitionBy("store", "family").orderBy(
-        expected.desc(), name_period(F.col("member_name")), F.col("member_name"))
-    return (copies.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
-            .select("store", "family", F.col("member_name").alias("head_name"), "landing_id",
-                    (~expected).alias("fallback")))
+    rank = F.struct((~expected).alias("fallback"), name_period(F.col("member_name")).alias("period"),
+                    F.col("member_name").alias("head_name"), F.col("landing_id").alias("landing_id"))
+    best = copies.groupBy("store", "family").agg(F.min(rank).alias("_best"))
+    return best.select("store", "family", "_best.head_name", "_best.landing_id", "_best.fallback")
 
 
 def resolve_edges(edges: DataFrame) -> DataFrame:

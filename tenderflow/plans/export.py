@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderflow.plans.catalog import LONG_DATE, MONEY, NUMBER, SHORT_DATE
+from tenderflow.session import cut_lineage
 
 
 def money_text(x: Column) -> Column:
@@ -39,13 +40,24 @@ def format_for_export(table: DataFrame) -> DataFrame:
 
 
 def in_feed_order(rows: DataFrame) -> DataFrame:
-    """Number rows per family in (store, page_pos, item_pos, result_pos) order as ``export_pos``.
+    """Number rows per family in (source, page_pos, item_pos, result_pos) order as ``export_pos``.
 
-    The numbering is a per-family window; the returned rows are sorted by it.
+    The rows are range-partitioned and sorted on the full order, so no task holds a
+    whole family.  Each row gets its index inside its partition; a small table of
+    per-partition counts (partitions x families rows) gives each partition's offset
+    within its family.  The returned rows are sorted by family and ``export_pos``.
     """
-    order = [F.col("store"), F.col("page_pos"), F.col("item_pos"), F.col("result_pos").asc_nulls_first()]
-    w = Window.partitionBy("family").orderBy(*order)
-    numbered = rows.withColumn("export_pos", (F.row_number().over(w) - 1).cast("bigint"))
+    order = ["family", "source_ord", "page_pos", "item_pos", "result_pos"]
+    keys = [F.col(c).asc_nulls_first() for c in order]
+    tagged = cut_lineage(rows.select(*order, "entry_id", "record_id").repartitionByRange(*keys)
+                         .sortWithinPartitions(*keys)
+                         .withColumn("_part", F.spark_partition_id())
+                         .withColumn("_row", F.monotonically_increasing_id()))
+    counts = tagged.groupBy("_part", "family").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("family").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    numbered = tagged.join(F.broadcast(offsets), ["_part", "family"]).withColumn(
+        "export_pos", (F.col("_offset") + F.col("_row") - F.col("_first")).cast("bigint"))
     return (numbered.select("family", "export_pos", "entry_id", "record_id", "result_pos")
             .orderBy("family", "export_pos"))
 
