@@ -15,12 +15,21 @@ from tenderflow.session import broadcast_if_small
 CODE_LIST_ROW_LIMIT = 100_000
 
 
-def decode(df: DataFrame, column: str, codes: DataFrame, list_name: str, out: str | None = None) -> DataFrame:
-    """Replace (or add as ``out``) ``column`` by its label from list ``list_name``."""
+def decode(df: DataFrame, column: str, codes: DataFrame, list_name: str, out: str | None = None,
+           small: bool | None = None) -> DataFrame:
+    """Replace (or add as ``out``) ``column`` by its label from list ``list_name``.
+
+    ``small`` says whether ``codes`` is known to fit the broadcast limit; when
+    None its rows are counted here.
+    """
     out = out or column
     lookup = (codes.filter(F.col("list") == list_name)
               .select(F.col("code").alias("_code"), F.col("label").alias("_label"), F.lit(True).alias("_hit")))
-    joined = df.join(broadcast_if_small(lookup, CODE_LIST_ROW_LIMIT), df[column] == F.col("_code"), "left")
+    if small is None:
+        lookup = broadcast_if_small(lookup, CODE_LIST_ROW_LIMIT)
+    elif small:
+        lookup = F.broadcast(lookup)
+    joined = df.join(lookup, df[column] == F.col("_code"), "left")
     value = (F.when(F.col(column).isNull(), F.lit(None).cast("string"))
              .when(F.col("_hit"), F.col("_label")).otherwise(F.col(column)))
     return joined.withColumn(out, value).drop("_code", "_label", "_hit")
@@ -31,3 +40,8 @@ def decode_many(df: DataFrame, codes: DataFrame, mapping: list[tuple[str, str]])
     for column, list_name in mapping:
         df = decode(df, column, codes, list_name)
     return df
+
+
+def fits_broadcast(codes: DataFrame) -> bool:
+    """One row count of all code lists, reused for every decoded column."""
+    return codes.count() <= CODE_LIST_ROW_LIMIT

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderflow.functions import fields
-from tenderflow.operators.codes import decode
+from tenderflow.operators.codes import decode, fits_broadcast
 from tenderflow.plans import catalog
 from tenderflow.plans.catalog import ColumnSpec
 
@@ -29,10 +29,11 @@ def project(df: DataFrame, specs: list[ColumnSpec], codes: DataFrame | None = No
     Each output field carries its header and display format as metadata.
     """
     out = df.select(*keys, *[s.expr.alias(s.name) for s in specs])
-    if codes is not None:
+    if codes is not None and any(s.code_list for s in specs):
+        small = fits_broadcast(codes)
         for s in specs:
             if s.code_list:
-                out = decode(out, s.name, codes, s.code_list)
+                out = decode(out, s.name, codes, s.code_list, small=small)
     return out.select(*keys, *[F.col(s.name).alias(s.name, metadata={"header": s.header, "format": s.fmt})
                                for s in specs])
 

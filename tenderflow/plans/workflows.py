@@ -40,7 +40,7 @@ def store_refresh_stream_job(spark: SparkSession, folder: str, as_of: dt.date =
     """Stream the archive table into the page store, newest copy per page name, with retention."""
     base = work_path(spark, "store-refresh")
     store = refresh_store_stream(spark, archive_stream(spark, folder), store_candidates(_pages(spark, folder)),
-                                 f"{base}/store", f"{base}/checkpoint", as_of, months)
+                                 f"{base}/log", f"{base}/checkpoint", as_of, months)
     return store.select("store", "family", "page_name", "period", "load_seq", "member_pos",
                         name_date(F.col("page_name")).alias("page_date"), "xml")
 

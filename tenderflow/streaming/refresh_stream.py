@@ -1,12 +1,19 @@
 """Streaming refresh: newly landed archives are merged into the page store.
 
 ``readStream`` over the archive table, ``trigger(availableNow=True)`` and
-``foreachBatch``.  Every micro-batch unpacks its archives, upserts their pages
-into the store (newest copy per page name wins), applies retention and writes
-the result as store version ``v=<batch id>``.  A replayed batch id rewrites the
-same version from the same inputs, so restarts and replays change nothing.
-Retention filters by the date in the page name, so it commutes with the merge
-and the streamed store equals one batch run over all archives.
+``foreachBatch``.  The page store is an append-only log plus a view:
+
+* every micro-batch unpacks its archives and writes their page members, as store
+  rows, to ``<log>/batch=<batch id>``.  The write touches only that folder, so a
+  batch costs what it lands, and a replayed batch id rewrites the same folder from
+  the same input: restarts and replays change nothing;
+* the current store is the seed rows plus every committed batch folder, reduced
+  to the newest copy per (store, family, page name) and filtered by retention.
+  Retention tests the date in the page name only, so it commutes with the merge
+  and the streamed store equals one batch run over all archives.
+
+:func:`compact_store` writes the current view once, for stores that should stop
+carrying superseded copies.
 """
 
 from __future__ import annotations
@@ -14,7 +21,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tenderflow.plans.refresh import STORE_COLUMNS, apply_retention, archive_candidates, merge_store
 
@@ -28,61 +34,67 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def store_versions(spark: SparkSession, store_path: str) -> list[int]:
-    """Committed store versions (batch ids) under ``store_path``."""
-    fs, root = _fs(spark, store_path)
+def committed_batches(spark: SparkSession, log_path: str) -> list[str]:
+    """Folders of committed batches (those holding a ``_SUCCESS`` marker), by batch id."""
+    fs, root = _fs(spark, log_path)
     if not fs.exists(root):
         return []
-    out = []
+    found = []
     for st in fs.listStatus(root):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v="):
+        if st.isDirectory() and name.startswith("batch="):
             marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
             if fs.exists(marker):
-                out.append(int(name[2:]))
-    return sorted(out)
+                found.append((int(name[len("batch="):]), st.getPath().toString()))
+    return [path for _, path in sorted(found)]
 
 
-def read_store(spark: SparkSession, store_path: str, before: int | None = None) -> DataFrame | None:
-    """Latest committed store version (below ``before`` when given), or None."""
-    versions = [v for v in store_versions(spark, store_path) if before is None or v < before]
-    if not versions:
-        return None
-    return spark.read.schema(STORE_SCHEMA).parquet(f"{store_path}/v={versions[-1]}")
+def read_log(spark: SparkSession, log_path: str) -> DataFrame | None:
+    """Store rows of every committed batch, or None before the first batch."""
+    paths = committed_batches(spark, log_path)
+    return spark.read.schema(STORE_SCHEMA).parquet(*paths) if paths else None
 
 
-def refresh_store_stream(spark: SparkSession, archive_stream: DataFrame, initial_store: DataFrame,
-                         store_path: str, checkpoint_path: str, as_of: dt.date | str, months: int = 5):
+def land_batch(batch: DataFrame, batch_id: int, log_path: str) -> None:
+    """Write the page members of one batch of archives as store rows (idempotent per batch id)."""
+    archive_candidates(batch).select(*STORE_COLUMNS).write.mode("overwrite").parquet(
+        f"{log_path}/batch={batch_id}")
+
+
+def current_store(spark: SparkSession, seed: DataFrame, log_path: str, as_of: dt.date | str,
+                  months: int = 5) -> DataFrame:
+    """Newest copy per page name over the seed rows and the logged batches, within retention."""
+    candidates = seed.select(*STORE_COLUMNS)
+    logged = read_log(spark, log_path)
+    if logged is not None:
+        candidates = candidates.unionByName(logged)
+    return merge_store(apply_retention(candidates, as_of, months)).select(*STORE_COLUMNS)
+
+
+def refresh_store_stream(spark: SparkSession, archive_stream: DataFrame, seed: DataFrame,
+                         log_path: str, checkpoint_path: str, as_of: dt.date | str, months: int = 5) -> DataFrame:
     """Run the refresh stream until all available archives are processed; return the store.
 
-    ``initial_store`` (store rows, see :mod:`tenderflow.plans.refresh`) seeds the
-    store before the first batch.
+    ``seed`` holds store rows (see :mod:`tenderflow.plans.refresh`) that exist before
+    the first batch, such as pages landed by earlier loads.
     """
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        previous = read_store(spark, store_path, before=batch_id)
-        base = previous if previous is not None else initial_store.select(*STORE_COLUMNS)
-        merged = merge_store(base.unionByName(archive_candidates(batch)))
-        kept = apply_retention(merged, as_of, months).select(*STORE_COLUMNS)
-        kept.write.mode("overwrite").parquet(f"{store_path}/v={batch_id}")
-
-    query = (archive_stream.writeStream.foreachBatch(upsert)
+    query = (archive_stream.writeStream
+             .foreachBatch(lambda batch, batch_id: land_batch(batch, batch_id, log_path))
              .option("checkpointLocation", checkpoint_path)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    store = read_store(spark, store_path)
-    if store is None:
-        store = apply_retention(initial_store.select(*STORE_COLUMNS), as_of, months).select(*STORE_COLUMNS)
-    return store
+    return current_store(spark, seed, log_path, as_of, months)
 
 
-def archive_stream(spark: SparkSession, folder: str, table: str = "feed_archives") -> DataFrame:
-    """Stream of the archive table ``<folder>/<table>.parquet``."""
-    path = f"{folder.rstrip('/')}/{table}.parquet"
-    schema = spark.read.parquet(path).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
-            .option("maxFilesPerTrigger", 1).parquet(folder))
+def compact_store(store: DataFrame, path: str) -> DataFrame:
+    """Write a store view once as a plain table and read it back."""
+    store.write.mode("overwrite").parquet(path)
+    return store.sparkSession.read.schema(STORE_SCHEMA).parquet(path)
 
 
-def with_page_date(store: DataFrame) -> DataFrame:
-    from tenderflow.functions.names import name_date
-    return store.withColumn("page_date", name_date(F.col("page_name")))
+def archive_stream(spark: SparkSession, folder: str, table: str = "feed_archives",
+                   files_per_batch: int = 1) -> DataFrame:
+    """Stream of the archive table: every file under ``<folder>`` named ``<table>*.parquet``."""
+    probe = spark.read.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
+    return (spark.readStream.schema(probe.schema).option("pathGlobFilter", f"{table}*.parquet")
+            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
