@@ -5,12 +5,12 @@ page's last link when its rel is ``next``, to the current copy with that name in
 the same store and family.  It stops at a missing or unparsable page and before a
 page already reached.
 
-The walk is list ranking by pointer doubling: ``reached`` holds first-hit
-positions below 2^k, ``jump`` maps each page to the page 2^k hops ahead.  Each
-round extends ``reached`` through ``jump`` (keeping the smallest position per
-page) and squares ``jump``; it ends when a round adds nothing, which also ends
-cycles.  Rounds grow with log2 of the chain length, and every round is cut from
-its lineage with a reliable checkpoint.
+The walk is list ranking by pointer doubling: per page, the first-hit position
+found so far and the page 2^k hops ahead.  Each round offers every reached page's
+position plus 2^k to the page it jumps to (keeping the smallest position per
+page, which also ends cycles) and squares the jumps.  Rounds grow with log2 of
+the page count, and every round is cut from its lineage with a reliable
+checkpoint.
 """
 
 from __future__ import annotations
@@ -68,14 +68,19 @@ def walk_chain(starts: DataFrame, links: DataFrame) -> DataFrame:
     while unreached) and the page 2^k hops ahead (``jump``).  A round joins the
     table with itself on ``jump``: the join both squares every jump and offers
     ``pos + 2^k`` to the page a reached page jumps to.  A grouped minimum keeps
-    the first hit.  One checkpointed table per round keeps lineage flat.
+    the first hit.  One checkpointed table per round keeps lineage flat, and the
+    number of rounds is the bit length of the page count.
     """
     linked = links.select(F.col("src").alias("node"), F.col("dst").alias("jump"))
     start = starts.select("node", F.lit(0).alias("pos")).distinct()
     state = cut_lineage(linked.join(start, "node", "full").select("node", "pos", "jump"))
-    size = state.filter(F.col("pos").isNotNull()).count()
+    # After the round with step 2^k every page at distance below 2^(k+1) is reached.  A
+    # path makes at most one hop per state row (each row has one outgoing link), so
+    # distances stay within the row count n; bit_length(n) rounds reach every page and
+    # no round needs an action of its own to decide whether to stop.
+    rounds = state.count().bit_length()
     step = 1
-    while size:
+    for _ in range(rounds):
         a = state.alias("a")
         b = state.select(F.col("node").alias("b_node"), F.col("jump").alias("b_jump"))
         joined = a.join(b, F.col("a.jump") == F.col("b_node"), "left")
@@ -84,12 +89,7 @@ def walk_chain(starts: DataFrame, links: DataFrame) -> DataFrame:
         offered = (joined.filter(F.col("a.pos").isNotNull() & F.col("a.jump").isNotNull())
                    .select(F.col("a.jump").alias("node"), (F.col("a.pos") + F.lit(step)).alias("pos"),
                            F.lit(None).cast(state.schema["jump"].dataType).alias("jump")))
-        grown = cut_lineage(own.unionByName(offered).groupBy("node")
+        state = cut_lineage(own.unionByName(offered).groupBy("node")
                             .agg(F.min("pos").alias("pos"), F.max("jump").alias("jump")))
-        grown_size = grown.filter(F.col("pos").isNotNull()).count()
-        state = grown
-        if grown_size == size:
-            break
-        size = grown_size
         step *= 2
     return state.filter(F.col("pos").isNotNull()).select("node", F.col("pos").cast("int").alias("pos"))
