@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderflow.functions.names import expected_head, name_period, next_name
-from tenderflow.session import cut_lineage
+from tenderflow.session import BROADCAST_ROW_LIMIT, cut_lineage
 from tenderflow.sources.pages import next_link, parse_pages
 
 
@@ -78,11 +78,16 @@ def walk_chain(starts: DataFrame, links: DataFrame) -> DataFrame:
     # path makes at most one hop per state row (each row has one outgoing link), so
     # distances stay within the row count n; bit_length(n) rounds reach every page and
     # no round needs an action of its own to decide whether to stop.
-    rounds = state.count().bit_length()
+    size = state.count()
+    rounds = size.bit_length()
+    # The jump side is one small row per page; below the limit it is broadcast, above it
+    # both sides are shuffled on the page id.
+    small = size <= BROADCAST_ROW_LIMIT
     step = 1
     for _ in range(rounds):
         a = state.alias("a")
         b = state.select(F.col("node").alias("b_node"), F.col("jump").alias("b_jump"))
+        b = F.broadcast(b) if small else b
         joined = a.join(b, F.col("a.jump") == F.col("b_node"), "left")
         own = joined.select(F.col("a.node").alias("node"), F.col("a.pos").alias("pos"),
                             F.col("b_jump").alias("jump"))

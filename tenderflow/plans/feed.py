@@ -22,7 +22,7 @@ from tenderflow.functions.times import wall_time
 from tenderflow.operators import changes
 from tenderflow.operators.chain import choose_heads, page_edges, resolve_edges, walk_chain
 from tenderflow.operators.landing import current_copies, landing_meta
-from tenderflow.session import broadcast_if_small, cut_lineage, spread
+from tenderflow.session import broadcast_if_small, cut_lineage, keep, spread
 from tenderflow.sources.pages import change_rows, explode_entries, explode_tombstones, parse_pages
 
 PAGE_KEYS = ["family", "store", "source_ord", "page_pos", "landing_id"]
@@ -49,8 +49,8 @@ class Feed:
     def copies(self) -> DataFrame:
         """Current copy per (store, family, member_name), metadata only, materialised."""
         if self._store is not None:
-            return cut_lineage(self._store.select("store", "family", "member_name", "landing_id"))
-        return cut_lineage(current_copies(self.landings))
+            return keep(self._store.select("store", "family", "member_name", "landing_id"))
+        return keep(current_copies(self.landings))
 
     def _with_text(self, meta: DataFrame) -> DataFrame:
         source = self._store if self._store is not None else self.pages
@@ -61,13 +61,13 @@ class Feed:
     def edges(self) -> DataFrame:
         """Next page of each current copy, with its parse state (materialised)."""
         meta = self.copies.select("landing_id", "store", "family", "member_name")
-        return cut_lineage(page_edges(self._with_text(meta)))
+        return keep(page_edges(self._with_text(meta)))
 
     @cached_property
     def heads(self) -> DataFrame:
         heads = choose_heads(self.copies)
         w = Window.partitionBy("family").orderBy("store")
-        return cut_lineage(heads.withColumn("source_ord", (F.dense_rank().over(w) - 1).cast("int")))
+        return keep(heads.withColumn("source_ord", (F.dense_rank().over(w) - 1).cast("int")))
 
     @cached_property
     def chain(self) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +45,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def keep(df: DataFrame) -> DataFrame:
+    """Cache ``df`` (memory, spilling to disk) for reuse within one job.
+
+    For short lineages that several steps read: a lost executor recomputes only
+    its own partitions from the lineage.  Long or iterative lineages use
+    :func:`cut_lineage` instead.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only when its row count is within ``limit``.
 
