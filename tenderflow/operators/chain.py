@@ -6,11 +6,11 @@ the same store and family.  It stops at a missing or unparsable page and before
 page already reached.
 
 The walk is list ranking by pointer doubling: per page, the first-hit position
-found so far and the page 2^k hops ahead.  Each round offers every reached page's
-position plus 2^k to the page it jumps to (keeping the smallest position per
-page, which also ends cycles) and squares the jumps.  Rounds grow with log2 of
-the page count, and every round is cut from its lineage with a reliable
-checkpoint.
+found so far and the page s hops ahead.  Each round offers every reached page's
+position plus s, 2s and 3s to the pages that far ahead (keeping the smallest
+position per page, which also ends cycles) and raises the jump to 4s.  Rounds
+grow with log4 of the page count, and every round is cut from its lineage with a
+reliable checkpoint.
 """
 
 from __future__ import annotations
@@ -65,36 +65,43 @@ def walk_chain(starts: DataFrame, links: DataFrame) -> DataFrame:
     with at most one link per ``src``.  Returns ``node``, ``pos``.
 
     One state table holds, per page, its first-hit position so far (``pos``, NULL
-    while unreached) and the page 2^k hops ahead (``jump``).  A round joins the
-    table with itself on ``jump``: the join both squares every jump and offers
-    ``pos + 2^k`` to the page a reached page jumps to.  A grouped minimum keeps
-    the first hit.  One checkpointed table per round keeps lineage flat, and the
-    number of rounds is the bit length of the page count.
+    while unreached) and the page s hops ahead (``jump``).  A round takes two
+    doubling steps: joining the table with itself gives the pages 2s and 3s hops
+    ahead, and joining that result with itself gives the page 4s hops ahead, the
+    jump of the next round.  Every reached page offers ``pos + s``, ``pos + 2s``
+    and ``pos + 3s`` to the pages s, 2s and 3s ahead; a grouped minimum keeps the
+    first hit, which also ends cycles.  One checkpointed table per round keeps
+    lineage flat.
     """
     linked = links.select(F.col("src").alias("node"), F.col("dst").alias("jump"))
     start = starts.select("node", F.lit(0).alias("pos")).distinct()
     state = cut_lineage(linked.join(start, "node", "full").select("node", "pos", "jump"))
-    # After the round with step 2^k every page at distance below 2^(k+1) is reached.  A
-    # path makes at most one hop per state row (each row has one outgoing link), so
-    # distances stay within the row count n; bit_length(n) rounds reach every page and
-    # no round needs an action of its own to decide whether to stop.
+    # Before a round with step s every page at distance below s is reached; after it,
+    # every page below 4s.  A path makes at most one hop per state row (each row has one
+    # outgoing link), so distances stay within the row count n, and ceil(bit_length(n) / 2)
+    # rounds reach every page without an action per round to decide whether to stop.
     size = state.count()
-    rounds = size.bit_length()
-    # The jump side is one small row per page; below the limit it is broadcast, above it
-    # both sides are shuffled on the page id.
+    rounds = (size.bit_length() + 1) // 2
+    # The looked-up side is one small row per page; below the limit it is broadcast,
+    # above it both sides are shuffled on the page id.
     small = size <= BROADCAST_ROW_LIMIT
+    node_type = state.schema["jump"].dataType
     step = 1
     for _ in range(rounds):
-        a = state.alias("a")
-        b = state.select(F.col("node").alias("b_node"), F.col("jump").alias("b_jump"))
-        b = F.broadcast(b) if small else b
-        joined = a.join(b, F.col("a.jump") == F.col("b_node"), "left")
-        own = joined.select(F.col("a.node").alias("node"), F.col("a.pos").alias("pos"),
-                            F.col("b_jump").alias("jump"))
-        offered = (joined.filter(F.col("a.pos").isNotNull() & F.col("a.jump").isNotNull())
-                   .select(F.col("a.jump").alias("node"), (F.col("a.pos") + F.lit(step)).alias("pos"),
-                           F.lit(None).cast(state.schema["jump"].dataType).alias("jump")))
-        state = cut_lineage(own.unionByName(offered).groupBy("node")
-                            .agg(F.min("pos").alias("pos"), F.max("jump").alias("jump")))
-        step *= 2
+        ahead = state.select(F.col("node").alias("_n1"), F.col("jump").alias("_j1"))
+        two = (state.join(F.broadcast(ahead) if small else ahead, F.col("jump") == F.col("_n1"), "left")
+               .select("node", "pos", "jump", F.col("_j1").alias("jump2")))
+        ahead2 = two.select(F.col("node").alias("_n2"), F.col("jump").alias("_j3"), F.col("jump2").alias("_j4"))
+        four = (two.join(F.broadcast(ahead2) if small else ahead2, F.col("jump2") == F.col("_n2"), "left")
+                .select("node", "pos", "jump", "jump2", F.col("_j3").alias("jump3"), F.col("_j4").alias("jump4")))
+        reached = four.filter(F.col("pos").isNotNull())
+        none = F.lit(None).cast(node_type)
+        offers = [reached.filter(F.col(col).isNotNull())
+                  .select(F.col(col).alias("node"), (F.col("pos") + F.lit(k * step)).alias("pos"), none.alias("jump"))
+                  for k, col in ((1, "jump"), (2, "jump2"), (3, "jump3"))]
+        merged = four.select("node", "pos", F.col("jump4").alias("jump"))
+        for offer in offers:
+            merged = merged.unionByName(offer)
+        state = cut_lineage(merged.groupBy("node").agg(F.min("pos").alias("pos"), F.max("jump").alias("jump")))
+        step *= 4
     return state.filter(F.col("pos").isNotNull()).select("node", F.col("pos").cast("int").alias("pos"))

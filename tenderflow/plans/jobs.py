@@ -243,13 +243,13 @@ def bad_input_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- snapshot slices ----------------------------------------------------------------------
-def _tender_snapshot(feed: Feed) -> DataFrame:
-    return feed.snapshot("full").filter(F.col("kind") == "tender")
+def _tender_snapshot(feed: Feed, level: str = "full") -> DataFrame:
+    return feed.snapshot(level).filter(F.col("kind") == "tender")
 
 
 def current_tender_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Current state and budget of every tender."""
-    return snapshot_columns(_tender_snapshot(_feed(spark, folder)))
+    return snapshot_columns(_tender_snapshot(_feed(spark, folder), "tender_snapshot"))
 
 
 def snapshot_columns(snap: DataFrame) -> DataFrame:

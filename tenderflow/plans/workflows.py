@@ -55,7 +55,7 @@ def snapshot_after_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS
                            months: int = MONTHS) -> DataFrame:
     """Current tender snapshot rebuilt over the refreshed page store."""
     store = store_refresh_stream_job(spark, folder, as_of, months)
-    snap = _store_feed(spark, store).snapshot("full").filter(F.col("kind") == "tender")
+    snap = _store_feed(spark, store).snapshot("tender_snapshot").filter(F.col("kind") == "tender")
     return snapshot_columns(snap)
 
 

@@ -42,15 +42,29 @@ CONSULTATION = ("struct<PreliminaryMarketConsultationID:string, PreliminaryMarke
                 f"Attachment:struct<ExternalReference:struct<URI:string>>, LocatedContractingParty:{BUYER}, "
                 f"ProcurementProject:{PROJECT}, TenderingProcess:{PROCESS}, ValidNoticeInfo:array<{NOTICE}>>")
 
-# Payload presence only: an element that is present gives a non-NULL struct.
+# Payload presence only: an element that is present gives a non-NULL struct, even
+# when none of the listed children occur in it.
 FOLDER_MARK = "struct<ContractFolderID:string, TenderResult:array<struct<ResultCode:string>>>"
 CONSULTATION_MARK = "struct<PreliminaryMarketConsultationID:string>"
 
+# The few payload fields of the current tender snapshot (identity, subject, net budget and
+# the first result code that decides the kind).
+FOLDER_SNAPSHOT = ("struct<ContractFolderID:string, ProcurementProject:struct<Name:array<string>, "
+                   "BudgetAmount:struct<TaxExclusiveAmount:string>>, TenderResult:array<struct<ResultCode:string>>>")
+
 TOMBSTONE = "struct<_ref:string, _when:string>"
 
+# Parse levels: which payload schemas (folder, consultation) are read.  ``links``
+# reads feed-level links only.
+PAYLOAD_LEVELS = {
+    "entries": (FOLDER_MARK, CONSULTATION_MARK),
+    "tender_snapshot": (FOLDER_SNAPSHOT, CONSULTATION_MARK),
+    "full": (FOLDER, CONSULTATION),
+}
+
 
-def entry_schema(payload: bool) -> str:
-    folder, consultation = (FOLDER, CONSULTATION) if payload else (FOLDER_MARK, CONSULTATION_MARK)
+def entry_schema(level: str) -> str:
+    folder, consultation = PAYLOAD_LEVELS[level]
     return (f"struct<id:string, link:array<struct<_href:string>>, updated:string, "
             f"ContractFolderStatus:{folder}, PreliminaryMarketConsultationStatus:{consultation}>")
 
@@ -58,14 +72,15 @@ def entry_schema(payload: bool) -> str:
 def page_schema(level: str) -> str:
     """Schema of one ATOM page.
 
-    ``links``   feed-level links only (chain walking);
-    ``entries`` links, tombstones and entry heads with payload presence;
-    ``full``    links, tombstones and entries with their whole payload.
+    ``links``            feed-level links only (chain walking);
+    ``entries``          links, tombstones and entry heads with payload presence;
+    ``tender_snapshot``  as ``entries`` plus the fields of the tender snapshot;
+    ``full``             links, tombstones and entries with their whole payload.
     """
     parts = [f"link array<{LINK}>"]
-    if level in ("entries", "full"):
+    if level in PAYLOAD_LEVELS:
         parts.append(f"`deleted-entry` array<{TOMBSTONE}>")
-        parts.append(f"entry array<{entry_schema(level == 'full')}>")
+        parts.append(f"entry array<{entry_schema(level)}>")
     elif level != "links":
         raise ValueError(f"unknown page schema level {level!r}")
     parts.append("_corrupt_record string")

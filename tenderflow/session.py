@@ -17,8 +17,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Directory for reliable checkpoints.
 
     Uses the directory the session already names (``SparkContext`` or the
-    ``spark.checkpoint.dir`` setting).  Only when neither is set, as in local
-    runs, a fresh temporary directory is taken.
+    ``spark.checkpoint.dir`` setting).  Only a local session without either takes
+    a fresh temporary directory; on a cluster the setting must name a shared folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -28,6 +28,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
         configured = tempfile.mkdtemp(prefix="tenderflow-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

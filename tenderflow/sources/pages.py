@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderflow.schema import TOMBSTONE, XML_OPTIONS, entry_schema, page_schema
+from tenderflow.schema import PAYLOAD_LEVELS, TOMBSTONE, XML_OPTIONS, entry_schema, page_schema
 
 # A page parses as a feed when its root element is ``feed`` (any prefix) and the
 # parser reports no corrupt record.
@@ -36,7 +36,7 @@ def parse_pages(df: DataFrame, level: str = "full", xml_col: str = "xml", keep_x
     parsed = F.from_xml(xml, page_schema(level), XML_OPTIONS)
     out = df.withColumn("_parsed", parsed).withColumn("page_state", page_state(xml, F.col("_parsed")))
     out = out.withColumn("page", F.when(F.col("page_state") == "feed", F.col("_parsed")))
-    if level in ("entries", "full"):
+    if level in PAYLOAD_LEVELS:
         both = F.exists(F.col("page.entry"), lambda e: e["ContractFolderStatus"].isNotNull()
                         & e["PreliminaryMarketConsultationStatus"].isNotNull())
         out = out.withColumn("_payload_tokens",
@@ -72,7 +72,7 @@ def change_rows(pages: DataFrame, keep: list[str], level: str) -> DataFrame:
     Columns: ``keep``, ``is_tomb``, ``item_pos``, ``key`` (entry id or ref),
     ``when``, ``link``, ``updated``, ``payload`` and ``e`` (NULL for tombstones).
     """
-    entry_type = entry_schema(level == "full")
+    entry_type = entry_schema(level)
     tokens = F.col("_payload_tokens")
     tombs = F.transform(F.coalesce(F.col("page.`deleted-entry`"), F.array().cast(f"array<{TOMBSTONE}>")),
                         lambda t, i: F.struct(F.lit(True).alias("is_tomb"), i.alias("item_pos"),
