@@ -15,7 +15,7 @@ reliable checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderflow.functions.names import expected_head, name_period, next_name
@@ -34,16 +34,21 @@ def page_edges(landings_with_xml: DataFrame) -> DataFrame:
                          "page_state", next_name(next_link(F.col("page"))).alias("next_page"))
 
 
-def choose_heads(copies: DataFrame) -> DataFrame:
+def choose_heads(copies: DataFrame, expected: Column | None = None, ignore_case: bool = False) -> DataFrame:
     """Start page per (store, family) from current copies.
 
     The expected head name when present (``fallback`` false), else the copy with
-    the smallest (month number of its name, name).  A grouped minimum, so a
+    the smallest (month number of its name, name).  ``expected`` defaults to the
+    fixed head name of each family; a conversion of one archive can pass the
+    archive's base name instead, compared ignoring case.  A grouped minimum, so a
     source with very many pages still combines map-side.
     """
-    expected = F.col("member_name") == expected_head(F.col("family"))
-    rank = F.struct((~expected).alias("fallback"), name_period(F.col("member_name")).alias("period"),
-                    F.col("member_name").alias("head_name"), F.col("landing_id").alias("landing_id"))
+    wanted = expected if expected is not None else expected_head(F.col("family"))
+    name = F.col("member_name")
+    is_expected = (F.lower(name) == F.lower(wanted)) if ignore_case else (name == wanted)
+    is_expected = F.coalesce(is_expected, F.lit(False))
+    rank = F.struct((~is_expected).alias("fallback"), name_period(name).alias("period"),
+                    name.alias("head_name"), F.col("landing_id").alias("landing_id"))
     best = copies.groupBy("store", "family").agg(F.min(rank).alias("_best"))
     return best.select("store", "family", "_best.head_name", "_best.landing_id", "_best.fallback")
 
