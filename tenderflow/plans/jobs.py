@@ -23,7 +23,7 @@ from tenderflow.operators.codes import decode
 from tenderflow.operators.landing import current_copies, duplicate_landings, retain, with_family
 from tenderflow.plans import tables
 from tenderflow.plans.feed import Feed
-from tenderflow.session import cut_lineage, spread
+from tenderflow.session import cut_lineage, keep, spread
 from tenderflow.sources.archives import unpack_archives, validate_archives
 from tenderflow.sources.codelists import read_code_lists
 from tenderflow.sources.links import extract_links
@@ -149,11 +149,13 @@ def chain_gap_report(spark: SparkSession, folder: str) -> DataFrame:
 def feed_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Pages visited, entries seen, distinct ids and tombstones per store and family, with chain gaps."""
     feed = _feed(spark, folder)
-    pages = feed.visited_pages("entries")
-    per_page = pages.select("store", "family", "landing_id",
-                            F.coalesce(F.size("page.entry"), F.lit(0)).alias("n_entries"),
-                            F.coalesce(F.size("page.`deleted-entry`"), F.lit(0)).alias("n_tombs"))
-    ids = explode_entries(pages, ["store", "family"]).select("store", "family", F.col("e.id").alias("entry_id"))
+    # One parse of the visited pages, reduced to counts and ids, feeds both aggregations.
+    per_page = keep(feed.visited_pages("entries").select(
+        "store", "family", "landing_id",
+        F.coalesce(F.size("page.entry"), F.lit(0)).alias("n_entries"),
+        F.coalesce(F.size("page.`deleted-entry`"), F.lit(0)).alias("n_tombs"),
+        F.transform(F.coalesce(F.col("page.entry"), F.array()), lambda e: e["id"]).alias("ids")))
+    ids = per_page.select("store", "family", F.explode("ids").alias("entry_id"))
     distinct_ids = ids.groupBy("store", "family").agg(F.count_distinct("entry_id").alias("distinct_ids"))
     counts = per_page.groupBy("store", "family").agg(
         F.count(F.lit(1)).alias("pages_visited"), F.sum("n_entries").cast("bigint").alias("entries_seen"),
@@ -433,7 +435,7 @@ def feed_order_export(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- tables -----------------------------------------------------------------------------
 def _tables(spark: SparkSession, folder: str, **kw) -> dict[str, DataFrame]:
-    snap = _feed(spark, folder).snapshot("full")
+    snap = keep(_feed(spark, folder).snapshot("full"))
     return tables.build_tables(snap, _codes(spark, folder), **kw)
 
 
