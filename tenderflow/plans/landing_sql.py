@@ -48,7 +48,7 @@ FROM feed_pages WHERE {FAMILY_SQL} IS NOT NULL
 GROUP BY store, member_name HAVING count(*) >= 2
 """
 
-REFERENCE_SQL = {
+LANDING_SQL = {
     "member_families": MEMBER_FAMILIES,
     "page_name_dates": PAGE_NAME_DATES,
     "page_retention": PAGE_RETENTION,

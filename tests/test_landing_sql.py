@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from tenderflow.plans import jobs
-from tenderflow.plans.reference_sql import REFERENCE_SQL
+from tenderflow.plans.landing_sql import LANDING_SQL
 
 JOBS = {
     "member_families": jobs.member_families,
@@ -37,9 +37,9 @@ def _duckdb_rows(folder: str, sql: str) -> list[tuple]:
     return cols, [tuple(_plain(v) for v in row) for row in cur.fetchall()]
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_job_equals_reference_sql(spark, folder, name):
-    cols, want = _duckdb_rows(folder, REFERENCE_SQL[name])
+@pytest.mark.parametrize("name", sorted(LANDING_SQL))
+def test_job_equals_landing_sql(spark, folder, name):
+    cols, want = _duckdb_rows(folder, LANDING_SQL[name])
     df = JOBS[name](spark, folder)
     assert df.columns == cols
     got = [tuple(_plain(v) for v in r) for r in df.collect()]
