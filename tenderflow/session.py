@@ -9,8 +9,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Rows below which a side table is broadcast instead of shuffled.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Rows up to which a side table is broadcast instead of shuffled.  The tables broadcast
+# this way are narrow (page ids, positions, short names: under 100 bytes a row), so the
+# limit bounds a broadcast to about 100 MB.
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
