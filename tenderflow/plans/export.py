@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenderflow.functions.names import FAMILIES
 from tenderflow.plans.catalog import LONG_DATE, MONEY, NUMBER, SHORT_DATE
 from tenderflow.session import cut_lineage
 
@@ -62,12 +63,20 @@ def in_feed_order(rows: DataFrame) -> DataFrame:
             .orderBy("family", "export_pos"))
 
 
-def write_tables(tables: dict[str, DataFrame], path: str, fmt: str = "parquet", headers: bool = False) -> dict[str, str]:
+def _exists(spark, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def write_tables(tables: dict[str, DataFrame], path: str, fmt: str = "parquet", headers: bool = False,
+                 families: tuple[str, ...] = FAMILIES) -> dict[str, str]:
     """Write each table under ``path/<name>`` partitioned by family, columns in catalogue order.
 
     With ``headers`` (CSV only), columns are renamed to their export headers and
-    rendered as text.  A table with no rows still gets its schema (Parquet) or
-    header line (CSV).  Returns the written folder per table.
+    rendered as text.  Every family folder of every table exists afterwards: a
+    family with no rows gets an empty file that still carries the schema (Parquet)
+    or the header line (CSV).  Returns the written folder per table.
     """
     written = {}
     for name, df in tables.items():
@@ -78,10 +87,19 @@ def write_tables(tables: dict[str, DataFrame], path: str, fmt: str = "parquet",
                        else F.col("family") for f in df.schema.fields]
             out = out.select(*renames)
         target = f"{path.rstrip('/')}/{name}"
-        writer = out.write.mode("overwrite").partitionBy("family")
-        if fmt == "csv":
-            writer.option("header", "true").csv(target)
-        else:
-            writer.parquet(target)
+        _save(out.write.mode("overwrite").partitionBy("family"), target, fmt)
+        spark = df.sparkSession
+        for family in families:
+            folder = f"{target}/family={family}"
+            if not _exists(spark, folder):
+                empty = spark.createDataFrame([], out.drop("family").schema)
+                _save(empty.coalesce(1).write.mode("overwrite"), folder, fmt)
         written[name] = target
     return written
+
+
+def _save(writer, target: str, fmt: str) -> None:
+    if fmt == "csv":
+        writer.option("header", "true").csv(target)
+    else:
+        writer.parquet(target)
