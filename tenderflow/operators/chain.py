@@ -29,7 +29,12 @@ def page_edges(landings_with_xml: DataFrame) -> DataFrame:
     Input needs ``landing_id``, ``store``, ``family``, ``member_name`` and ``xml``.
     Adds ``page_state`` so callers can tell unparsable pages apart.
     """
-    parsed = parse_pages(landings_with_xml, level="links")
+    return edges_of(parse_pages(landings_with_xml, level="links"))
+
+
+def edges_of(parsed: DataFrame) -> DataFrame:
+    """``next_page`` and ``page_state`` of parsed landings (``landing_id``, ``store``,
+    ``family``, ``member_name``, ``page_state``, ``page``)."""
     return parsed.select("landing_id", "store", "family", F.col("member_name").alias("page_name"),
                          "page_state", next_name(next_link(F.col("page"))).alias("next_page"))
 

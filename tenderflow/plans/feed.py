@@ -5,9 +5,10 @@
 landings -> current copies -> heads -> next links -> chain walk -> visited pages
 -> entries / tombstones -> first versions, first tombstones -> snapshot.
 
-Only page metadata and next links take part in the walk; page texts are joined
-back to the (small) visited-page table by landing id, with a broadcast when its
-row count allows, and parsed once at the level a query needs.
+Only page metadata and next links take part in the walk.  Page texts meet the
+visited-page table by landing id: a table within the broadcast limit is
+broadcast to the texts; a larger one meets the texts after they are parsed where
+they lie, so only parsed rows pruned to the level a query needs are shuffled.
 """
 
 from __future__ import annotations
@@ -20,9 +21,9 @@ from pyspark.sql import functions as F
 from tenderflow.functions.names import last_segment
 from tenderflow.functions.times import wall_time
 from tenderflow.operators import changes
-from tenderflow.operators.chain import choose_heads, page_edges, resolve_edges, walk_chain
+from tenderflow.operators.chain import choose_heads, edges_of, resolve_edges, walk_chain
 from tenderflow.operators.landing import current_copies, landing_meta
-from tenderflow.session import broadcast_if_small, cut_lineage, keep, spread
+from tenderflow.session import BROADCAST_ROW_LIMIT, cut_lineage, keep, spread
 from tenderflow.sources.pages import change_rows, explode_entries, explode_tombstones, parse_pages
 
 PAGE_KEYS = ["family", "store", "source_ord", "page_pos", "landing_id"]
@@ -36,9 +37,11 @@ class Feed:
     ``family``, ``member_name`` and ``xml``.
     """
 
-    def __init__(self, feed_pages: DataFrame, store: DataFrame | None = None):
+    def __init__(self, feed_pages: DataFrame, store: DataFrame | None = None,
+                 broadcast_limit: int = BROADCAST_ROW_LIMIT):
         self.pages = feed_pages
         self._store = store
+        self._broadcast_limit = broadcast_limit
 
     # -- landing and chain ------------------------------------------------------------
     @cached_property
@@ -52,16 +55,26 @@ class Feed:
             return keep(self._store.select("store", "family", "member_name", "landing_id"))
         return keep(current_copies(self.landings))
 
-    def _with_text(self, meta: DataFrame) -> DataFrame:
+    def _parsed(self, meta: DataFrame, level: str) -> DataFrame:
+        """Pages named by ``meta`` (by landing id), parsed at ``level``, with ``meta``'s columns.
+
+        A page table within the broadcast limit is broadcast to the page text, which
+        is then parsed where it lies (spread over all cores when the scan is
+        under-split).  A larger one would make the join shuffle raw page text, so
+        the text is parsed first where it lies and only the parsed rows, pruned to
+        ``level``, are shuffled to their positions.
+        """
         source = self._store if self._store is not None else self.pages
         text = source.select("landing_id", "xml")
-        return spread(text.join(broadcast_if_small(meta), "landing_id"), scan=source)
+        if meta.count() <= self._broadcast_limit:
+            return parse_pages(spread(text.join(F.broadcast(meta), "landing_id"), scan=source), level=level)
+        return parse_pages(text, level=level).join(meta, "landing_id")
 
     @cached_property
     def edges(self) -> DataFrame:
         """Next page of each current copy, with its parse state (materialised)."""
         meta = self.copies.select("landing_id", "store", "family", "member_name")
-        return keep(page_edges(self._with_text(meta)))
+        return keep(edges_of(self._parsed(meta, "links")))
 
     @cached_property
     def heads(self) -> DataFrame:
@@ -84,8 +97,7 @@ class Feed:
 
     def visited_pages(self, level: str) -> DataFrame:
         """Parsed visited pages with their position columns."""
-        meta = self.chain.select(*PAGE_KEYS)
-        return parse_pages(self._with_text(meta), level=level)
+        return self._parsed(self.chain.select(*PAGE_KEYS), level)
 
     # -- change log ------------------------------------------------------------------
     def entries(self, level: str = "entries") -> DataFrame:
