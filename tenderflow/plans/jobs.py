@@ -49,7 +49,7 @@ def _feed(spark: SparkSession, folder: str) -> Feed:
 
 
 def _codes(spark: SparkSession, folder: str) -> DataFrame:
-    return cut_lineage(read_code_lists(read_table(spark, folder, "code_list_files")))
+    return keep(read_code_lists(read_table(spark, folder, "code_list_files")))
 
 
 # -- parsing every landing -------------------------------------------------------------
