@@ -428,9 +428,10 @@ def export_formatting(spark: SparkSession, folder: str) -> DataFrame:
 def feed_order_export(spark: SparkSession, folder: str) -> DataFrame:
     """Current tenders and their results in visiting order, numbered per family."""
     from tenderflow.plans.export import in_feed_order
-    rows = tables.with_results(_tender_snapshot(_feed(spark, folder)), outer=True)
-    return in_feed_order(rows.select("family", "store", "source_ord", "page_pos", "item_pos", "entry_id",
-                                     "record_id", "result_pos"))
+    snap = _tender_snapshot(_feed(spark, folder), "tender_snapshot")
+    rows = snap.select("family", "store", "source_ord", "page_pos", "item_pos", "entry_id", "record_id",
+                       F.posexplode_outer("e.ContractFolderStatus.TenderResult").alias("result_pos", "_r"))
+    return in_feed_order(rows.withColumn("result_pos", F.col("result_pos").cast("int")).drop("_r"))
 
 
 # -- tables -----------------------------------------------------------------------------
