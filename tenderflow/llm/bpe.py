@@ -15,6 +15,7 @@ import re
 from array import array
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -24,10 +25,12 @@ from tokenizers import Tokenizer
 
 from tenderflow.llm.common import row_of
 
-# Chunks of text between white space whose tokens a worker remembers before it starts afresh.
+# Chunks of text, and words, whose tokens a worker remembers before it starts afresh.
 REMEMBERED = 300_000
 # Characters beyond which a word is merged with a heap.
 LONG_WORD = 200
+# Stands for the end of a word while tokens are guessed; byte-level words have no control characters.
+END = "\x01"
 # Bytes of text that are encoded together.
 BLOCK = 2_000_000
 
@@ -71,11 +74,18 @@ class Encoder:
         sound[made] = self.compatible(self.left[made], self.right[made], 2 * self.born[made])
         for token in made[np.argsort(self.born[made])]:
             sound[token] &= sound[self.left[token]] and sound[self.right[token]]
-        # Entries that merging really arrives at; a guess made of others could not be verified.
-        self.usable = {t: i for t, i in self.ids.items() if sound[i] and t not in self.special}
-        self.longest = max(map(len, self.usable), default=1)
-        # Words and chunks of text that were encoded before.
-        self.known: dict[str, list[int]] = {}
+        # Only entries that merging really arrives at; a guess made of others could not be verified.
+        self.entries = ahocorasick.Automaton()
+        self.lengths = np.zeros(size)
+        for token, i in self.ids.items():
+            if sound[i] and token not in self.special:
+                name = token.removesuffix(self.suffix) + END if token.endswith(self.suffix) else token
+                self.entries.add_word(name, i)
+                self.lengths[i] = len(name)
+        self.entries.make_automaton()
+        # Words, and chunks of text between white space, that were encoded before.
+        self.word_ids: dict[str, bytes] = {}
+        self.word_texts: dict[str, str] = {}
         self.chunk_ids: dict[bytes, bytes] = {}
         self.chunk_texts: dict[bytes, str] = {}
 
@@ -104,24 +114,12 @@ class Encoder:
             open_ = open_[~early & (last >= 0)]
         return good
 
-    def guess(self, word: str) -> list[int] | None:
-        """The longest usable entries from left to right; None if some character has none."""
-        found, at, end = [], 0, len(word)
-        usable, whole = self.usable, word + self.suffix
-        while at < end:
-            token = usable.get(whole[at:]) if end - at <= self.longest else None
-            if token is not None:
-                found.append(token)
-                return found
-            for stop in range(min(end - 1, at + self.longest), at, -1):
-                token = usable.get(word[at:stop])
-                if token is not None:
-                    found.append(token)
-                    at = stop
-                    break
-            else:
-                return None
-        return found
+    def guess(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The longest usable entries from left to right in all words: the tokens, and to which word each belongs."""
+        text = (END + "\n").join(words) + END
+        found = np.fromiter((x for match in self.entries.iter_long(text) for x in match), dtype=np.int64).reshape(-1, 2)
+        ends = np.cumsum([len(w) + 2 for w in words])
+        return found[:, 1], np.searchsorted(ends, found[:, 0], side="right")
 
     def merge(self, word: str) -> list[int]:
         """Exact encoding: the earliest merge first, of equal ones the leftmost."""
@@ -166,36 +164,46 @@ class Encoder:
         return [i for i in ids if i >= 0]
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
-        guesses = [self.guess(w) for w in words]
-        sizes = np.array([len(g) if g else 0 for g in guesses], dtype=np.int64)
-        flat = np.fromiter((t for g in guesses if g for t in g), dtype=np.int64, count=int(sizes.sum()))
-        owner = np.repeat(np.arange(len(words)), sizes)
+        """Guess all words, test all neighbouring tokens, and merge the words that fail."""
+        if not words:
+            return []
+        flat, owner = self.guess(words)
         inner = np.flatnonzero(owner[1:] == owner[:-1])
         pairs, where = np.unique(flat[inner] * self.size + flat[inner + 1], return_inverse=True)
         wrong = ~self.compatible(pairs // self.size, pairs % self.size)[where]
-        for i in {*owner[inner[wrong]].tolist(), *np.flatnonzero(sizes == 0).tolist()}:
-            guesses[i] = self.merge(words[i]) if words[i] else []
-        return guesses
-
-    def encode_chunks(self, chunks: list[str]) -> list[list[int]]:
-        """Token ids of pieces of text without white space at which they were cut."""
-        parts: list[tuple[int, int | str]] = []  # of which chunk; a special token's id or a word
-        for i, chunk in enumerate(chunks):
-            for piece in self.special_pattern.split(chunk) if self.special_pattern and "<" in chunk else (chunk,):
-                if piece in self.special:
-                    parts.append((i, self.special[piece]))
-                elif piece.isascii() and piece.isprintable():
-                    parts += [(i, word) for word in self.plain(piece.lower())]
-                else:
-                    parts += [(i, word) for word, _ in self.split(self.normalize(piece))]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        fresh = list({p for _, p in parts if isinstance(p, str) and p not in self.known})
-        self.known.update(zip(fresh, self.encode_words(fresh)))
-        found: list[list[int]] = [[] for _ in chunks]
-        for i, part in parts:
-            found[i] += self.known[part] if isinstance(part, str) else [part]
-        return found
+        lengths = np.array([len(w) + 1 for w in words])
+        good = np.bincount(owner, weights=self.lengths[flat], minlength=len(words)) == lengths  # nothing left uncovered
+        good[owner[inner[wrong]]] = False
+        tokens, bounds = flat.tolist(), np.searchsorted(owner, np.arange(len(words) + 1)).tolist()
+        return [tokens[a:b] if ok else self.merge(word) for word, ok, a, b in zip(words, good.tolist(), bounds, bounds[1:])]
+
+    def words(self, chunk: str) -> list[str]:
+        """The words of a piece of text without white space; special tokens stay as they are."""
+        if "<" in chunk and self.special_pattern and (pieces := self.special_pattern.split(chunk))[1:]:
+            return [w for p in pieces if p for w in ([p] if p in self.special else self.words(p))]
+        if chunk.isascii() and chunk.isprintable():
+            return self.plain(chunk.lower())
+        return [word for word, _ in self.split(self.normalize(chunk))]
+
+    def learn(self, chunks: set[bytes]) -> None:
+        """Encode chunks of text and remember their token ids and decoded text."""
+        if len(self.chunk_ids) > REMEMBERED:
+            self.chunk_ids.clear()
+            self.chunk_texts.clear()
+        if len(self.word_ids) > REMEMBERED:
+            self.word_ids.clear()
+            self.word_texts.clear()
+        chunks = list(chunks.difference(self.chunk_ids))
+        cut = [self.words(c.decode()) for c in chunks]
+        for name, i in self.special.items():
+            self.word_ids[name], self.word_texts[name] = array("i", [i]).tobytes(), name
+        fresh = list(set().union(*cut).difference(self.word_ids))
+        for word, ids in zip(fresh, self.encode_words(fresh)):
+            self.word_ids[word], self.word_texts[word] = array("i", ids).tobytes(), self.decode(ids)
+        ids, texts = self.word_ids.__getitem__, self.word_texts.__getitem__
+        for chunk, words in zip(chunks, cut):
+            self.chunk_ids[chunk] = b"".join(map(ids, words)) if len(words) != 1 else ids(words[0])
+            self.chunk_texts[chunk] = " ".join(map(texts, words)) if len(words) != 1 else texts(words[0])
 
     def decode(self, ids: list[int]) -> str:
         """Token texts joined by spaces, word ends and special tokens included."""
@@ -203,22 +211,15 @@ class Encoder:
 
 
 def encode_blocks(encoder: Encoder, texts: pa.Array) -> Iterator[pa.Array]:
-    """Encode texts in blocks of bounded size, remembering chunks that were seen before."""
-    seen, texts_seen = encoder.chunk_ids, encoder.chunk_texts
-    ids_of, text_of = seen.__getitem__, texts_seen.__getitem__
-
+    """Encode texts in blocks of bounded size."""
     def block(cut: list[list[bytes]]) -> pa.Array:
-        if len(seen) > REMEMBERED:
-            seen.clear()
-            texts_seen.clear()
-        fresh = list(set().union(*cut).difference(seen))
-        for c, ids in zip(fresh, encoder.encode_chunks([c.decode() for c in fresh])):
-            seen[c], texts_seen[c] = array("i", ids).tobytes(), encoder.decode(ids)
-        ids = [b"".join(map(ids_of, chunks)) for chunks in cut]
+        encoder.learn(set().union(*cut))
+        ids = [b"".join(map(encoder.chunk_ids.__getitem__, chunks)) for chunks in cut]
         ends = np.cumsum([0] + [len(i) // 4 for i in ids], dtype=np.int32)
         return pa.StructArray.from_arrays(
             [pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), dtype=np.int32)),
-             pa.array([" ".join(filter(None, map(text_of, chunks))) for chunks in cut], pa.string())], names=["ids", "decoded"])
+             pa.array([" ".join(filter(None, map(encoder.chunk_texts.__getitem__, chunks))) for chunks in cut], pa.string())],
+            names=["ids", "decoded"])
 
     held, size = [], 0
     for text in texts:
