@@ -87,7 +87,7 @@ def shard(docs: DataFrame, text: str = "text", shards: int = 8, rounds: int = 8)
     the columns you need first: they are written along.
     """
     body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
-    measured = stored(docs.select(row_of(docs), F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]).alias("order"), F.md5(body.cast("binary")).alias("group"),
+    measured = stored(docs.select(row_of(docs), F.monotonically_increasing_id().alias("row"), F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]).alias("order"), F.md5(body.cast("binary")).alias("group"),
                                   (F.octet_length(body) + 1).cast("long").alias("size"), F.crc32(body.cast("binary")).alias("text_crc32")), "shard-sizes")
     total = measured.count()
     capacity = docs.sparkSession.range(shards).select(F.col("id").cast("int").alias("shard"), (
@@ -99,9 +99,11 @@ def shard(docs: DataFrame, text: str = "text", shards: int = 8, rounds: int = 8)
 
     load = cells.groupBy("shard").agg(F.sum("n").alias("load"))
     free = _places(capacity.join(load, "shard", "left").select("shard", (F.col("capacity") - F.coalesce("load", F.lit(0))).alias("n")), [])
-    linked = stored(measured.join(stored(_places(cells, ["group"]), "shard-places"), "group", "left")
+    # Only keys and numbers are shuffled; the rows themselves are met again at the end.
+    linked = stored(measured.select("row", "order", "group").join(stored(_places(cells, ["group"]), "shard-places"), "group", "left")
                     .withColumn("group", F.when(F.col("places").isNotNull(), F.col("group"))), "shard-links")
     ranked = running_total(linked, ["group"], F.col("order"), F.lit(1), "at")
     placed = stored(ranked.crossJoin(F.broadcast(free.withColumnRenamed("places", "free")))  # one row
-                    .select("doc", "order", "size", "text_crc32", _place(F.col("at"), F.coalesce("places", "free")).alias("shard")), "sharded")
-    return running_total(placed, ["shard"], F.col("order"), F.lit(1), "slot").drop("order")
+                    .select("row", "order", _place(F.col("at"), F.coalesce("places", "free")).alias("shard")), "sharded")
+    slotted = running_total(placed, ["shard"], F.col("order"), F.lit(1), "slot")
+    return measured.join(slotted.drop("order"), "row").select("doc", "size", "text_crc32", "shard", "slot")
