@@ -38,10 +38,12 @@ def _quotas(requests: DataFrame, room: DataFrame) -> DataFrame:
     asked = requests.groupBy("source", "target").agg(F.sum("n").alias("asked"))
     back = asked.select(F.col("source").alias("target"), F.col("target").alias("source"), F.col("asked").alias("back"))
     even = F.least("asked", F.coalesce("back", F.lit(0)))
-    into = Window.partitionBy("target")
+    into = Window.partitionBy("target").orderBy("source")
     paired = (asked.join(back, ["source", "target"], "left").select("source", "target", even.alias("even"), (F.col("asked") - even).alias("more"))
-              .join(room.withColumnRenamed("shard", "target"), "target").withColumn("wanted", F.sum("more").over(into)))
-    extra = F.least("more", F.floor(F.col("room") * F.col("more") / F.greatest("wanted", F.lit(1))))
+              .join(room.withColumnRenamed("shard", "target"), "target").withColumn("upto", F.sum("more").over(into)).withColumn("wanted", F.sum("more").over(Window.partitionBy("target"))))
+    # Room is shared out in proportion; running totals are rounded, so that none of it is lost.
+    share = lambda upto: F.floor(F.least("room", "wanted") * upto / F.greatest("wanted", F.lit(1)))
+    extra = share(F.col("upto")) - share(F.col("upto") - F.col("more"))
     return paired.select("source", "target", (F.col("even") + extra).alias("quota"))
 
 
