@@ -9,10 +9,9 @@ ICU4J, which ships with Spark, via ``java_method``):
 4. URL decoding, skipped for the whole text when any ``%`` escape is malformed;
 5. U+0000 to U+001F become spaces;
 6. NFD, then combining diacritical marks are dropped;
-7. control, format, private-use and special characters are dropped;
-8. typographic dashes, spaces, quotes, ellipsis and bullets become ASCII;
-9. anything outside printable ASCII (and ``ñÑüÜ``) is dropped, spaces collapse, ends are trimmed;
-10. texts over 4,000 characters keep 3,997 and get ``...``.
+7. typographic dashes, spaces, quotes, ellipsis and bullets become ASCII;
+8. anything else outside printable ASCII is dropped, spaces collapse, ends are trimmed;
+9. texts over 4,000 characters keep 3,997 and get ``...``.
 """
 
 from __future__ import annotations
@@ -20,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tenderflow.functions.values import bind
+
 MAX_LENGTH = 4000
 
 # Step 1: entity texts and their replacements, in the order they are applied.
@@ -38,32 +39,15 @@ ESCAPE_REPLACEMENTS = [
     ("\\n", " "), ("\\r", " "), ("\\t", " "), ('\\"', '"'), ("\\'", "'"),
 ]
 
-# Step 7: characters dropped (Java regular expression).
-DROPPED_CHARACTERS = (
-    "[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F\\x7F-\\x9F]"
-    "|[\\u00AD]"
-    "|[\\u200B-\\u200F]"
-    "|[\\u2028-\\u202F]"
-    "|[\\u2060-\\u206F]"
-    "|[\\uFEFF]"
-    "|[\\uFFF0-\\uFFFF]"
-    "|[\\uD800-\\uDFFF]"
-    "|[\\uE000-\\uF8FF]"
-    "|[\\u0300-\\u036F]+(?![\\p{L}])"
-)
-
-# Step 8: one-to-one character replacements.
+# Step 7: one-to-one character replacements.
 DASHES = "‐‑‒–—―−⁃"          # become -
-SPACES = "            "  # become a space
+SPACES = "           "  # become a space
 SINGLE_QUOTES = "‘’‚‛‹›"               # become '
 DOUBLE_QUOTES = "“”„‟«»"               # become "
 BULLETS = "•∙▪●·"                           # become *
 TRIANGULAR_BULLET = "‣"                                          # becomes >
 ELLIPSIS = "…"                                                   # becomes ...
 
-# Step 9: characters kept besides printable ASCII.
-KEPT_LETTERS = "ñÑüÜ"
-
 _ICU = "com.ibm.icu.text.Normalizer"
 
 
@@ -71,24 +55,26 @@ def _icu(fn: str, c: Column) -> Column:
     return F.when(c.isNotNull(), F.call_function("java_method", F.lit(_ICU), F.lit(fn), c, F.lit(False)))
 
 
+def _replaced(text: Column, pairs: list[tuple[str, str]]) -> Column:
+    for old, new in pairs:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
 def clean_text(text: Column, max_length: int = MAX_LENGTH) -> Column:
     """Cleaned text; NULL stays NULL."""
-    c = text
-    for old, new in ENTITY_REPLACEMENTS:
-        c = F.replace(c, F.lit(old), F.lit(new))
-    c = _icu("compose", c)
-    for old, new in ESCAPE_REPLACEMENTS:
-        c = F.replace(c, F.lit(old), F.lit(new))
-    c = F.coalesce(F.try_url_decode(c), c)
-    c = F.regexp_replace(c, "[\\x00-\\x1F]", " ")
-    c = _icu("decompose", c)
-    c = F.regexp_replace(c, "\\p{InCombiningDiacriticalMarks}+", "")
-    c = F.regexp_replace(c, DROPPED_CHARACTERS, "")
     src = DASHES + SPACES + SINGLE_QUOTES + DOUBLE_QUOTES + BULLETS + TRIANGULAR_BULLET
     dst = ("-" * len(DASHES) + " " * len(SPACES) + "'" * len(SINGLE_QUOTES)
            + '"' * len(DOUBLE_QUOTES) + "*" * len(BULLETS) + ">")
-    c = F.translate(F.replace(c, F.lit(ELLIPSIS), F.lit("...")), src, dst)
-    c = F.regexp_replace(c, f"[^\\x20-\\x7E{KEPT_LETTERS}]", "")
-    c = F.trim(F.regexp_replace(c, "\\s+", " "))
-    return F.when(F.length(c) > max_length,
-                  F.concat(F.substring(c, 1, max_length - 3), F.lit("..."))).otherwise(c)
+
+    def to_ascii(c: Column) -> Column:
+        c = F.regexp_replace(c, "\\p{InCombiningDiacriticalMarks}+", "")
+        c = F.translate(F.replace(c, F.lit(ELLIPSIS), F.lit("...")), src, dst)
+        return F.trim(F.regexp_replace(F.regexp_replace(c, "[^\\x20-\\x7E]", ""), "\\s+", " "))
+
+    # Values that the next step uses more than once are bound, so the plan holds each step once.
+    c = bind(_replaced(text, ENTITY_REPLACEMENTS), lambda c: _icu("compose", c))
+    c = bind(_replaced(c, ESCAPE_REPLACEMENTS), lambda c: F.coalesce(F.try_url_decode(c), c))
+    c = bind(F.regexp_replace(c, "[\\x00-\\x1F]", " "), lambda c: _icu("decompose", c))
+    return bind(to_ascii(c), lambda c: F.when(F.length(c) > max_length, F.concat(
+        F.substring(c, 1, max_length - 3), F.lit("..."))).otherwise(c))

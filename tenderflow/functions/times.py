@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 FEED_ZONE = "Europe/Madrid"
 DEADLINE_ZONE = "Europe/Paris"
 
+# A date alone, or less, is not a time.
+_DATE_TIME = r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}"
+
 _OFFSET = r"(Z|[+-]\d{2}:?\d{2})\s*$"
 
 
 def wall_time(text: Column) -> Column:
     """Local date-time written in the value (TIMESTAMP_NTZ); NULL when unparsable."""
-    return text.try_cast("timestamp_ntz")
+    return F.when(text.rlike(_DATE_TIME), text.try_cast("timestamp_ntz"))
 
 
 def _in_zone(wall: Column, zone: str) -> Column:
@@ -37,8 +40,9 @@ def instant(text: Column, zone: str = FEED_ZONE) -> Column:
 
 
 def xsd_date(text: Column) -> Column:
-    """First 10 characters as a date, so ``2024-03-01+01:00`` reads as 2024-03-01."""
-    return F.substring(text, 1, 10).try_cast("date")
+    """First 10 characters as a date, so ``2024-03-01+01:00`` reads as 2024-03-01 and ``2024-03`` as NULL."""
+    day = F.substring(text, 1, 10)
+    return F.when(day.rlike(r"^\d{4}-\d{2}-\d{2}$"), day.try_cast("date"))
 
 
 def deadline(end_date: Column, end_time: Column, zone: str = DEADLINE_ZONE) -> Column:

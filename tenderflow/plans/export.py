@@ -21,11 +21,12 @@ def number_text(x: Column) -> Column:
 
 
 def short_date_text(x: Column) -> Column:
-    return F.date_format(x, "dd/MM/yyyy")
+    return F.regexp_replace(x.cast("date").cast("string"), r"^(\d+)-(\d\d)-(\d\d)$", "$3/$2/$1")
 
 
 def long_date_text(x: Column) -> Column:
-    return F.date_format(x, "dd/MM/yyyy HH:mm")
+    """``dd/MM/yyyy HH:mm`` of a wall time, rearranged from its parts so that no session time zone shifts it."""
+    return F.regexp_replace(x.cast("string"), r"^(\d+)-(\d\d)-(\d\d) (\d\d:\d\d).*$", "$3/$2/$1 $4")
 
 
 def format_for_export(table: DataFrame) -> DataFrame:

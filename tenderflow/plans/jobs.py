@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderflow.functions import fields
@@ -23,7 +23,7 @@ from tenderflow.operators.codes import decode
 from tenderflow.operators.landing import current_copies, duplicate_landings, retain, with_family
 from tenderflow.plans import tables
 from tenderflow.plans.feed import Feed
-from tenderflow.session import cut_lineage, keep, spread
+from tenderflow.session import cut_lineage, keep, spread, stored
 from tenderflow.sources.archives import unpack_archives, validate_archives
 from tenderflow.sources.codelists import read_code_lists
 from tenderflow.sources.links import extract_links
@@ -232,7 +232,10 @@ def deleted_records_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bad_input_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed pages that cannot be parsed, and current entries without payload or link, with a reason."""
+    """Landed pages that cannot be parsed, and current entries without payload or link, with a reason.
+
+    The rows are written below the shared work folder, where they stay after the job.
+    """
     pages = with_family(_spread_pages(spark, folder, "landing_id", "member_name", "xml"))
     states = parse_pages(pages, level="links").filter(F.col("page_state") != "feed")
     bad_pages = states.select("landing_id", F.lit(None).cast("string").alias("entry_id"),
@@ -241,7 +244,7 @@ def bad_input_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     reason = (F.when(F.col("payload").isNull(), F.lit("no_payload"))
               .when(F.col("link").isNull(), F.lit("no_link")))
     bad_entries = fv.select("landing_id", "entry_id", reason.alias("reason")).filter(F.col("reason").isNotNull())
-    return bad_pages.unionByName(bad_entries)
+    return stored(bad_pages.unionByName(bad_entries), "quarantine")
 
 
 # -- snapshot slices ----------------------------------------------------------------------
@@ -372,6 +375,26 @@ def award_rows(spark: SparkSession, folder: str) -> DataFrame:
                        .alias("awarded_net"))
 
 
+def buyer_suppliers(spark: SparkSession, folder: str) -> DataFrame:
+    """How each buyer's awarded money is spread over its suppliers.
+
+    Parties are told apart by their identifiers, whatever their case and outer spaces;
+    awards without an amount or without either identifier are left out.
+    """
+    clean = lambda party: F.upper(F.regexp_replace(party, r"^\s+|\s+$", ""))
+    r = F.col("r")
+    awards = tables.with_results(_tender_snapshot(_feed(spark, folder))).select(
+        clean(fields.party_id(_buyer_party(), "NIF")).alias("buyer_tax_id"),
+        clean(F.get(r["WinningParty"]["PartyIdentification"], 0)["ID"]["_VALUE"]).alias("winner_id"),
+        plain_decimal(r["AwardedTenderedProject"]["LegalMonetaryTotal"]["TaxExclusiveAmount"]).alias("net"))
+    pairs = (awards.filter("buyer_tax_id != '' AND winner_id != '' AND net IS NOT NULL").groupBy("buyer_tax_id", "winner_id")
+             .agg(F.count("*").alias("awards"), F.sum("net").cast("decimal(30,4)").alias("awarded_net")))
+    buyer = Window.partitionBy("buyer_tax_id")
+    total = F.sum("awarded_net").over(buyer).cast("double")
+    return pairs.select("*", F.when(total != 0, F.col("awarded_net").cast("double") / total).alias("share"),
+                        F.rank().over(buyer.orderBy(F.desc("awarded_net"))).alias("rank"))
+
+
 def lot_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """Lot of each award result, falling back to the whole project."""
     rows = tables.with_results(_tender_snapshot(_feed(spark, folder)))
@@ -436,7 +459,7 @@ def feed_order_export(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- tables -----------------------------------------------------------------------------
 def _tables(spark: SparkSession, folder: str, **kw) -> dict[str, DataFrame]:
-    snap = keep(_feed(spark, folder).snapshot("full"))
+    snap = stored(_feed(spark, folder).snapshot("full"), "snapshot")
     return tables.build_tables(snap, _codes(spark, folder), **kw)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderflow.functions.names import last_segment, name_period
-from tenderflow.operators.landing import retain, with_family
+from tenderflow.operators.landing import current_copies, retain, with_family
 from tenderflow.sources.archives import unpack_archives
 
 STORE_COLUMNS = ["store", "family", "page_name", "period", "load_seq", "member_pos", "source", "xml"]
@@ -52,7 +52,12 @@ def apply_retention(store: DataFrame, as_of: dt.date | str, months: int) -> Data
     return retain(store, as_of, months, name_col="page_name")
 
 
-def store_as_landings(store: DataFrame) -> DataFrame:
-    """A page store in the shape the conversion reads (one current copy per page)."""
-    return store.select(F.xxhash64("store", "family", "page_name").alias("landing_id"), "store", "family",
-                        F.col("page_name").alias("member_name"), "xml")
+def compacted(landings: DataFrame, as_of: dt.date | str, months: int) -> DataFrame:
+    """The newest copy of each page within retention, of a store that holds every landed copy.
+
+    Copies are chosen by their names and numbers alone; page text is only fetched for those
+    that stay.
+    """
+    chosen = retain(current_copies(with_family(landings.drop("xml"))), as_of, months)
+    return (landings.select("landing_id", "xml").join(chosen, "landing_id")
+            .select("store", "family", F.col("member_name").alias("page_name"), "landing_id", "period", "load_seq", "page_date", "xml"))

@@ -7,20 +7,27 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderflow.functions.names import name_date
+from tenderflow.functions.names import last_segment, name_date
 from tenderflow.operators import catalog as cat_ops
 from tenderflow.operators.landing import with_family
 from tenderflow.plans import tables
 from tenderflow.plans.export import write_tables
 from tenderflow.plans.feed import Feed
 from tenderflow.plans.jobs import AS_OF, MONTHS, _codes, _pages, first_link_per_period, snapshot_columns
-from tenderflow.plans.refresh import STORE_COLUMNS, apply_retention, store_candidates, store_merge
+from tenderflow.plans.refresh import STORE_COLUMNS, apply_retention, compacted, store_candidates, store_merge
 from tenderflow.plans.summary import output_sizes, run_summary, stage_outcomes
-from tenderflow.session import cut_lineage, work_path
+from tenderflow.session import cut_lineage, stored, work_path
 from tenderflow.sources.archives import validate_archives
 from tenderflow.sources.pages import parse_pages
 from tenderflow.sources.tables import read_table
-from tenderflow.streaming.refresh_stream import archive_stream, refresh_store_stream
+from tenderflow.streaming.refresh_stream import (
+    archive_stream,
+    committed_batches,
+    current_store,
+    land_batch,
+    refresh_store_stream,
+    remove_folder,
+)
 
 
 def _archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,15 +43,58 @@ def store_merge_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_refresh_stream_job(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
-                             months: int = MONTHS) -> DataFrame:
-    """Stream the archive table into the page store, newest copy per page name, with retention."""
-    base = work_path(spark, "store-refresh")
+                             months: int = MONTHS, base: str | None = None) -> DataFrame:
+    """Stream the archive table into the page store, newest copy per page name, with retention.
+
+    ``base`` is the folder of a lasting store: with the same folder, the next run takes only
+    archives that have landed since, also after a stop in between.  Without it the store is new.
+    """
+    base = base or work_path(spark, "store-refresh")
     store = refresh_store_stream(spark, archive_stream(spark, folder), store_candidates(_pages(spark, folder)),
                                  f"{base}/log", f"{base}/checkpoint", as_of, months)
     return store.select("store", "family", "page_name", "period", "load_seq", "member_pos",
                         name_date(F.col("page_name")).alias("page_date"), "xml")
 
 
+def planned_archives(archives: DataFrame, plan: DataFrame) -> DataFrame:
+    """Downloads whose file name is that of a planned link, in every store."""
+    names = plan.select(last_segment(F.col("href")).alias("_file")).distinct()
+    return archives.join(names, last_segment(F.col("path")) == F.col("_file"), "left_semi")
+
+
+def planned_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, months: int = MONTHS) -> DataFrame:
+    """The page store refreshed from only those archives that the load plan names."""
+    pages = _pages(spark, folder)
+    plan = cat_ops.plan_load(first_link_per_period(spark, folder), with_family(pages.select("member_name")), months)
+    merged = store_merge(pages, planned_archives(_archives(spark, folder), plan))
+    return stored(apply_retention(merged, as_of, months).select(
+        "store", "family", "page_name", "period", "load_seq", "source", "xml"), "planned-store")
+
+
+def refresh_replay(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, months: int = MONTHS) -> DataFrame:
+    """The page store after each store's last archives arrive a second time; a replay changes nothing."""
+    base = work_path(spark, "store-replay")
+    store_refresh_stream_job(spark, folder, as_of, months, base)
+    archives = _archives(spark, folder)
+    last = archives.groupBy("store").agg(F.max("load_seq").alias("load_seq"))
+    land_batch(archives.join(last, ["store", "load_seq"], "left_semi"), len(committed_batches(spark, f"{base}/log")), f"{base}/log")
+    store = current_store(spark, store_candidates(_pages(spark, folder)), f"{base}/log", as_of, months)
+    return store.select("store", "family", "page_name", "period", "load_seq", name_date(F.col("page_name")).alias("page_date"), "xml")
+
+
+def store_compaction(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, months: int = MONTHS) -> DataFrame:
+    """Write a page store that holds every landed copy, then rewrite it without superseded and expired pages.
+
+    The new version is complete before the old one, which this run wrote itself, is removed.
+    """
+    base = work_path(spark, "compacted-store")
+    pages = _pages(spark, folder).unionByName(read_table(spark, folder, "source_pages"))
+    pages.write.parquet(f"{base}/version=0")
+    compacted(spark.read.parquet(f"{base}/version=0"), as_of, months).write.parquet(f"{base}/version=1")
+    remove_folder(spark, f"{base}/version=0")
+    return spark.read.parquet(f"{base}/version=1")
+
+
 def _store_feed(spark: SparkSession, store: DataFrame) -> Feed:
     with_ids = cut_lineage(store.select(F.monotonically_increasing_id().alias("landing_id"), "store", "family",
                                         F.col("page_name").alias("member_name"), "xml"))
@@ -65,7 +115,7 @@ def feed_conversion(spark: SparkSession, folder: str, split: bool = False,
 
     Defaults are the command-line job's: wide layout and every kind.
     """
-    snapshot = cut_lineage(Feed(_pages(spark, folder)).snapshot("full"))
+    snapshot = stored(Feed(_pages(spark, folder)).snapshot("full"), "snapshot")
     built = tables.build_tables(snapshot, _codes(spark, folder), split=split, kinds=kinds)
     target = out or work_path(spark, "conversion")
     written = write_tables(built, target)
@@ -83,7 +133,7 @@ def table_export(spark: SparkSession, folder: str, out: str | None = None) -> Da
 
     Headers are written even for a table with no rows.
     """
-    snapshot = cut_lineage(Feed(_pages(spark, folder)).snapshot("full"))
+    snapshot = stored(Feed(_pages(spark, folder)).snapshot("full"), "snapshot")
     built = tables.build_tables(snapshot, _codes(spark, folder), split=True)
     built["wide"] = tables.tenders_wide(snapshot, _codes(spark, folder))
     target = out or work_path(spark, "export")
@@ -103,13 +153,13 @@ def daily_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, mont
     pages = _pages(spark, folder)
     plan = cat_ops.plan_load(first_link_per_period(spark, folder), with_family(pages.select("member_name")), months)
     planned = cut_lineage(plan)
-    archives = _archives(spark, folder)
+    archives = planned_archives(_archives(spark, folder), planned)
     checks = validate_archives(archives)
     store = apply_retention(store_merge(pages, archives), as_of, months).select(*STORE_COLUMNS)
     store_path = work_path(spark, "daily-store")
     store.write.mode("overwrite").parquet(store_path)
     feed = _store_feed(spark, spark.read.parquet(store_path))
-    built = tables.build_tables(feed.snapshot("full"), _codes(spark, folder), split=True, kinds=("tender",))
+    built = tables.build_tables(stored(feed.snapshot("full"), "snapshot"), _codes(spark, folder), split=True, kinds=("tender",))
     target = out or work_path(spark, "daily-tables")
     written = write_tables(built, target)
     page_states = parse_pages(with_family(pages.select("landing_id", "member_name", "xml")), level="links")
@@ -124,7 +174,7 @@ def run_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     """Summary of a conversion run over the landing tables: stages, outputs, sizes and problems."""
     pages = _pages(spark, folder)
     checks = validate_archives(_archives(spark, folder))
-    snapshot = cut_lineage(Feed(pages).snapshot("full"))
+    snapshot = stored(Feed(pages).snapshot("full"), "snapshot")
     built = tables.build_tables(snapshot, _codes(spark, folder), split=True)
     written = write_tables(built, work_path(spark, "summary-tables"))
     page_states = parse_pages(with_family(pages.select("landing_id", "member_name", "xml")), level="links")

@@ -5,7 +5,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,13 +49,23 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def keep(df: DataFrame) -> DataFrame:
-    """Cache ``df`` (memory, spilling to disk) for reuse within one job.
+    """Materialise a narrow stage that several steps of one job read.
 
-    For short lineages that several steps read: a lost executor recomputes only
-    its own partitions from the lineage.  Long or iterative lineages use
-    :func:`cut_lineage` instead.
+    It is checkpointed, not cached: Spark matches cached data by plan, so a later job
+    over the same paths would get the old rows although new pages have landed since.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return cut_lineage(df)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to the shared checkpoint folder and read it back.
+
+    For wide stages: later steps read only the columns they need, nothing is computed
+    twice, and a lost executor costs only the tasks it ran.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

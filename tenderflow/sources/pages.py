@@ -12,6 +12,10 @@ from tenderflow.schema import PAYLOAD_LEVELS, TOMBSTONE, XML_OPTIONS, entry_sche
 _FEED_ROOT = (r"^\x{FEFF}?\s*(<\?xml[^>]*\?>)?\s*(<!--[\s\S]*?-->\s*|<\?[^>]*\?>\s*)*"
               r"(<!DOCTYPE[^>]*>\s*)?<([A-Za-z_][\w.-]*:)?feed[\s/>]")
 
+# After the root element only white space, comments and processing instructions may follow.
+_AFTER_ROOT = (r"</(?:[A-Za-z_][\w.-]*:)?feed\s*>"
+               r"(?:\s++|<!--[\s\S]*?-->|<\?[\s\S]*?\?>)*+[\s\S]")
+
 # Tags whose order decides the payload of an entry holding both payload elements.
 _PAYLOAD_TOKENS = (r"<(?:[A-Za-z_][\w.-]*:)?(entry|ContractFolderStatus|"
                    r"PreliminaryMarketConsultationStatus)[\s/>]")
@@ -20,7 +24,7 @@ _PAYLOAD_TOKENS = (r"<(?:[A-Za-z_][\w.-]*:)?(entry|ContractFolderStatus|"
 def page_state(xml: Column, parsed: Column) -> Column:
     """``empty``, ``malformed`` or ``feed``."""
     return (F.when(xml.isNull() | (F.length(xml) == 0), F.lit("empty"))
-            .when(~xml.rlike(_FEED_ROOT) | parsed.isNull() | parsed["_corrupt_record"].isNotNull(),
+            .when(~xml.rlike(_FEED_ROOT) | xml.rlike(_AFTER_ROOT) | parsed.isNull() | parsed["_corrupt_record"].isNotNull(),
                   F.lit("malformed"))
             .otherwise(F.lit("feed")))
 

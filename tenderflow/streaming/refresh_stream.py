@@ -12,8 +12,8 @@
   Retention tests the date in the page name only, so it commutes with the merge
   and the streamed store equals one batch run over all archives.
 
-:func:`compact_store` writes the current view once, for stores that should stop
-carrying superseded copies.
+Superseded copies stay in the log until the store is compacted (see
+:func:`tenderflow.plans.workflows.store_compaction`).
 """
 
 from __future__ import annotations
@@ -86,15 +86,15 @@ def refresh_store_stream(spark: SparkSession, archive_stream: DataFrame, seed: D
     return current_store(spark, seed, log_path, as_of, months)
 
 
-def compact_store(store: DataFrame, path: str) -> DataFrame:
-    """Write a store view once as a plain table and read it back."""
-    store.write.mode("overwrite").parquet(path)
-    return store.sparkSession.read.schema(STORE_SCHEMA).parquet(path)
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job has written in this run."""
+    fs, folder = _fs(spark, path)
+    fs.delete(folder, True)
 
 
 def archive_stream(spark: SparkSession, folder: str, table: str = "feed_archives",
                    files_per_batch: int = 1) -> DataFrame:
-    """Stream of the archive table: every file under ``<folder>`` named ``<table>*.parquet``."""
-    probe = spark.read.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
-    return (spark.readStream.schema(probe.schema).option("pathGlobFilter", f"{table}*.parquet")
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+    """Stream of the archive table ``<folder>/<table>*.parquet``: single files, or folders of part files."""
+    path = f"{folder.rstrip('/')}/{table}*.parquet"
+    return (spark.readStream.schema(spark.read.parquet(path).schema)
+            .option("maxFilesPerTrigger", files_per_batch).parquet(path))
