@@ -2,41 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tenderflow.session import work_path
+from tenderflow.functions.values import bind
+from tenderflow.session import stored
+
+__all__ = ["NOT_SPACE", "SPACES", "bind", "read", "row_of", "running_total", "stored", "words_of"]
 
 # ASCII white space; everything between runs of it is a word.
 SPACES = r"[\x20\x09-\x0D]+"
 NOT_SPACE = r"[^\x20\x09-\x0D]"
 
-# Hash buckets that one key is dealt over before rows are numbered or summed in order.
-ORDER_BUCKETS = 256
+# Bits of a 64-bit hash that are left out of a bucket's number; 8 remain, for 256 buckets.
+BUCKET_SHIFT = 56
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet to the shared checkpoint folder and read it back.
-
-    Later steps read the files, so nothing is computed twice and a lost executor
-    costs only the tasks it ran.
-    """
-    path = work_path(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once per row, however often ``body`` uses it."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def words_of(text: Column) -> Column:
     """Words of a text between ASCII white space; NULL text has none."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
@@ -57,7 +42,7 @@ def running_total(df: DataFrame, keys: list[str], order: Column, amount: Column,
     ``order`` are interchangeable and may swap places.
     """
     rank = F.xxhash64(order)
-    dealt = df.withColumns({"_rank": rank, "_bucket": F.shiftrightunsigned(rank, 56).cast("int"), "_amount": amount.cast("long")})
+    dealt = df.withColumns({"_rank": rank, "_bucket": F.shiftrightunsigned(rank, BUCKET_SHIFT).cast("int"), "_amount": amount.cast("long")})
     totals = dealt.groupBy(*keys, "_bucket").agg(F.sum("_amount").alias("_total"))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select(*[F.col(k).alias(f"_s_{k}") for k in keys], F.col("_bucket").alias("_s_bucket"),
