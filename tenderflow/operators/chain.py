@@ -68,7 +68,16 @@ def resolve_edges(edges: DataFrame) -> DataFrame:
             .select(F.col("landing_id").alias("src"), "dst"))
 
 
-def walk_chain(starts: DataFrame, links: DataFrame) -> DataFrame:
+def _leads_to(jump: str, node: str) -> Column:
+    """Join condition from a jump to the page it leads to.
+
+    Pages near the end of a chain have no jump, in late rounds nearly all of them.  Their
+    own id takes its place as join key and never matches, so they don't meet in one task.
+    """
+    return (F.coalesce(F.col(jump), F.col("node")) == F.col(node)) & F.col(jump).isNotNull()
+
+
+def walk_chain(starts: DataFrame, links: DataFrame, broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """First-hit position of every page reachable from a start page.
 
     ``starts``: ``node`` (start page ids, position 0); ``links``: ``src``, ``dst``
@@ -94,15 +103,15 @@ def walk_chain(starts: DataFrame, links: DataFrame) -> DataFrame:
     rounds = (size.bit_length() + 1) // 2
     # The looked-up side is one small row per page; below the limit it is broadcast,
     # above it both sides are shuffled on the page id.
-    small = size <= BROADCAST_ROW_LIMIT
+    small = size <= broadcast_limit
     node_type = state.schema["jump"].dataType
     step = 1
     for _ in range(rounds):
         ahead = state.select(F.col("node").alias("_n1"), F.col("jump").alias("_j1"))
-        two = (state.join(F.broadcast(ahead) if small else ahead, F.col("jump") == F.col("_n1"), "left")
+        two = (state.join(F.broadcast(ahead) if small else ahead, _leads_to("jump", "_n1"), "left")
                .select("node", "pos", "jump", F.col("_j1").alias("jump2")))
         ahead2 = two.select(F.col("node").alias("_n2"), F.col("jump").alias("_j3"), F.col("jump2").alias("_j4"))
-        four = (two.join(F.broadcast(ahead2) if small else ahead2, F.col("jump2") == F.col("_n2"), "left")
+        four = (two.join(F.broadcast(ahead2) if small else ahead2, _leads_to("jump2", "_n2"), "left")
                 .select("node", "pos", "jump", "jump2", F.col("_j3").alias("jump3"), F.col("_j4").alias("jump4")))
         reached = four.filter(F.col("pos").isNotNull())
         none = F.lit(None).cast(node_type)

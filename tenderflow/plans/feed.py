@@ -87,7 +87,8 @@ class Feed:
         """Reached pages: store, family, page_pos, page_name, landing_id, source_ord."""
         parsed_heads = self.heads.join(self.edges.filter(F.col("page_state") == "feed").select("landing_id"),
                                        "landing_id")
-        reached = walk_chain(parsed_heads.select(F.col("landing_id").alias("node")), resolve_edges(self.edges))
+        reached = walk_chain(parsed_heads.select(F.col("landing_id").alias("node")), resolve_edges(self.edges),
+                             self._broadcast_limit)
         meta = self.edges.select("landing_id", "store", "family", "page_name", "next_page")
         out = (reached.join(meta, reached["node"] == meta["landing_id"])
                .join(self.heads.select("store", "family", "source_ord"), ["store", "family"])

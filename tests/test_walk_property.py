@@ -23,10 +23,10 @@ link_tables = st.integers(min_value=1, max_value=14).flatmap(
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(link_tables)
-def test_walk_matches_sequential(spark, table):
+@given(link_tables, st.sampled_from([0, 1_000_000]))
+def test_walk_matches_sequential(spark, table, broadcast_limit):
     n, links = table
     starts = spark.createDataFrame([(0,)], "node bigint")
     edges = spark.createDataFrame(sorted(links.items()) or [(-1, -2)], "src bigint, dst bigint")
-    got = {r["node"]: r["pos"] for r in walk_chain(starts, edges).collect()}
+    got = {r["node"]: r["pos"] for r in walk_chain(starts, edges, broadcast_limit).collect()}
     assert got == sequential(0, links)
