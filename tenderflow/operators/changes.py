@@ -7,49 +7,27 @@ column names, so they work on any change log of that shape.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderflow.functions.times import instant, millis_between, wall_time
 
-ORDER = ["source_ord", "page_pos", "item_pos"]
-
 # Gap from update to deletion at or beyond which a deleted record counts as archived.
 ARCHIVE_AFTER_MS = 192_369_600_000
 
 
-def first_per_key(df: DataFrame, keys: list[str], order: list[str] = ORDER) -> DataFrame:
-    """Keep the first row per key in ``order``.
-
-    ``row_number() == 1`` lets Spark put a partial group limit before the shuffle,
-    so a key repeated on many pages sends one row per map task.
-    """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
-
-
-def first_versions(entries: DataFrame) -> DataFrame:
-    """First version per (family, entry_id) in entry order."""
-    return first_per_key(entries, ["family", "entry_id"])
-
-
-def first_tombstones(tombstones: DataFrame) -> DataFrame:
-    """First deletion marker per (family, ref) in entry order, whatever its time."""
-    return first_per_key(tombstones, ["family", "ref"])
-
-
 _ORDER_SQL = "struct(source_ord, page_pos, item_pos)"
-_VERSION_SQL = "struct(store, source_ord, page_pos, item_pos, landing_id, link, updated, payload, e)"
-_TOMB_SQL = "struct(store, source_ord, page_pos, item_pos, landing_id, `when`)"
+_VERSION_SQL = "struct(family, store, source_ord, page_pos, item_pos, landing_id, link, updated, payload, e)"
+_TOMB_SQL = "struct(family, store, source_ord, page_pos, item_pos, landing_id, `when`)"
 
 
-def first_by_key(rows: DataFrame) -> DataFrame:
-    """First version ``v`` and first tombstone ``t`` per (family, key) in one aggregation.
+def first_by_key(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """First version ``v`` and first tombstone ``t`` per key in one aggregation.
 
     ``rows`` mixes entries and tombstones (``is_tomb``) keyed by entry id or ref.
     The aggregation combines map-side, so a hot key costs one row per map task.
     """
-    return rows.groupBy("family", "key").agg(
+    return rows.groupBy(*keys).agg(
         F.expr(f"min_by({_VERSION_SQL}, {_ORDER_SQL}) FILTER (WHERE NOT is_tomb)").alias("v"),
         F.expr(f"min_by({_TOMB_SQL}, {_ORDER_SQL}) FILTER (WHERE is_tomb)").alias("t"))
 
@@ -66,33 +44,17 @@ def expand_first_versions(keyed: DataFrame) -> DataFrame:
     applies = ((t["source_ord"] < v["source_ord"])
                | ((t["source_ord"] == v["source_ord"]) & (t["page_pos"] <= v["page_pos"])))
     return keyed.filter(v.isNotNull()).select(
-        "family", F.col("key").alias("entry_id"), "v.store", "v.source_ord", "v.page_pos", "v.item_pos",
+        "v.family", F.col("key").alias("entry_id"), "v.store", "v.source_ord", "v.page_pos", "v.item_pos",
         "v.landing_id", "v.link", "v.updated", "v.payload", "v.e",
         F.when(applies, t["when"]).alias("tomb_when"), F.when(applies, t["page_pos"]).alias("tomb_page_pos"))
 
 
 def expand_first_tombstones(keyed: DataFrame) -> DataFrame:
     return keyed.filter(F.col("t").isNotNull()).select(
-        "family", F.col("key").alias("ref"), "t.store", "t.source_ord", "t.page_pos", "t.item_pos",
+        "t.family", F.col("key").alias("ref"), "t.store", "t.source_ord", "t.page_pos", "t.item_pos",
         "t.landing_id", F.col("t.when").alias("when"))
 
 
-def attach_tombstones(firsts: DataFrame, tombs: DataFrame) -> DataFrame:
-    """Left-join each first version with the first tombstone of its id.
-
-    The tombstone applies only when its page is visited no later than the entry's
-    page (a page's tombstones precede its entries).  Adds ``tomb_when`` and
-    ``tomb_page_pos``.
-    """
-    t = tombs.select(F.col("family").alias("_t_family"), F.col("ref").alias("_t_ref"),
-                     F.col("source_ord").alias("_t_source"), F.col("page_pos").alias("tomb_page_pos"),
-                     F.col("when").alias("tomb_when"))
-    earlier = ((t["_t_source"] < firsts["source_ord"])
-               | ((t["_t_source"] == firsts["source_ord"]) & (t["tomb_page_pos"] <= firsts["page_pos"])))
-    cond = (firsts["family"] == t["_t_family"]) & (firsts["entry_id"] == t["_t_ref"]) & earlier
-    return firsts.join(t, cond, "left").drop("_t_family", "_t_ref", "_t_source")
-
-
 def lifecycle(updated: Column, when: Column, archive_after_ms: int = ARCHIVE_AFTER_MS):
     """(status, effective_at) of a record from its update time and applied tombstone time."""
     upd, gone = instant(updated), instant(when)

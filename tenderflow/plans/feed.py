@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderflow.functions.names import last_segment
@@ -32,15 +32,20 @@ PAGE_KEYS = ["family", "store", "source_ord", "page_pos", "landing_id"]
 class Feed:
     """Stages of one conversion over a ``feed_pages``-shaped DataFrame.
 
-    ``copies`` may be given to use a page store (one row per current page) instead
-    of choosing current copies among landings; it needs ``landing_id``, ``store``,
-    ``family``, ``member_name`` and ``xml``.
+    ``copies`` names the pages to walk (``landing_id``, ``store``, ``family``, ``member_name``), one
+    row per page; without it the current copies are chosen among the landings.
+    ``head_name`` is the name of each source's start page, compared ignoring case, instead of
+    the fixed name of its family.
+    With ``combined`` all sources count as one feed: they are ordered by store and family,
+    and a record or deletion marker is the same record in every one of them.
     """
 
-    def __init__(self, feed_pages: DataFrame, store: DataFrame | None = None,
-                 broadcast_limit: int = BROADCAST_ROW_LIMIT):
+    def __init__(self, feed_pages: DataFrame, copies: DataFrame | None = None, head_name: Column | None = None,
+                 combined: bool = False, broadcast_limit: int = BROADCAST_ROW_LIMIT):
         self.pages = feed_pages
-        self._store = store
+        self._given_copies = copies
+        self._head_name = head_name
+        self._combined = combined
         self._broadcast_limit = broadcast_limit
 
     # -- landing and chain ------------------------------------------------------------
@@ -51,8 +56,8 @@ class Feed:
     @cached_property
     def copies(self) -> DataFrame:
         """Current copy per (store, family, member_name), metadata only, materialised."""
-        if self._store is not None:
-            return keep(self._store.select("store", "family", "member_name", "landing_id"))
+        if self._given_copies is not None:
+            return keep(self._given_copies.select("store", "family", "member_name", "landing_id"))
         return keep(current_copies(self.landings))
 
     def _parsed(self, meta: DataFrame, level: str) -> DataFrame:
@@ -64,10 +69,9 @@ class Feed:
         the text is parsed first where it lies and only the parsed rows, pruned to
         ``level``, are shuffled to their positions.
         """
-        source = self._store if self._store is not None else self.pages
-        text = source.select("landing_id", "xml")
+        text = self.pages.select("landing_id", "xml")
         if meta.count() <= self._broadcast_limit:
-            return parse_pages(spread(text.join(F.broadcast(meta), "landing_id"), scan=source), level=level)
+            return parse_pages(spread(text.join(F.broadcast(meta), "landing_id"), scan=self.pages), level=level)
         return parse_pages(text, level=level).join(meta, "landing_id")
 
     @cached_property
@@ -78,8 +82,9 @@ class Feed:
 
     @cached_property
     def heads(self) -> DataFrame:
-        heads = choose_heads(self.copies)
-        w = Window.partitionBy("family").orderBy("store")
+        heads = choose_heads(self.copies, self._head_name, ignore_case=self._head_name is not None)
+        # One row per source either way.
+        w = Window.orderBy("store", "family") if self._combined else Window.partitionBy("family").orderBy("store")
         return keep(heads.withColumn("source_ord", (F.dense_rank().over(w) - 1).cast("int")))
 
     @cached_property
@@ -119,8 +124,8 @@ class Feed:
         return change_rows(self.visited_pages(level), PAGE_KEYS, level)
 
     def keyed(self, level: str = "entries") -> DataFrame:
-        """Per (family, key): the first version ``v`` and the first tombstone ``t``."""
-        return changes.first_by_key(self.change_rows(level))
+        """Per (family, key), or per key of combined sources: the first version ``v`` and the first tombstone ``t``."""
+        return changes.first_by_key(self.change_rows(level), ["key"] if self._combined else ["family", "key"])
 
     def first_versions(self, level: str = "entries") -> DataFrame:
         """One row per (family, entry_id) with the first version and the tombstone that applies."""

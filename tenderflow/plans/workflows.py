@@ -98,7 +98,7 @@ def store_compaction(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, m
 def _store_feed(spark: SparkSession, store: DataFrame) -> Feed:
     with_ids = cut_lineage(store.select(F.monotonically_increasing_id().alias("landing_id"), "store", "family",
                                         F.col("page_name").alias("member_name"), "xml"))
-    return Feed(with_ids, store=with_ids)
+    return Feed(with_ids, with_ids)
 
 
 def snapshot_after_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
@@ -109,6 +109,27 @@ def snapshot_after_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS
     return snapshot_columns(snap)
 
 
+def refresh_changes(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, months: int = MONTHS) -> DataFrame:
+    """The tenders that a refresh of all landing stores adds, changes or removes.
+
+    Taking the removed and changed tenders out of the snapshot before and putting the added and
+    changed rows in gives the snapshot after.  Removed rows have NULL in all but their keys.
+    """
+    pages = _pages(spark, folder).unionByName(read_table(spark, folder, "source_pages"))
+    archives = _archives(spark, folder).unionByName(read_table(spark, folder, "named_archives"))
+    tenders = lambda feed: snapshot_columns(feed.snapshot("tender_snapshot").filter(F.col("kind") == "tender"))
+    before = tenders(Feed(pages))
+    after = tenders(_store_feed(spark, apply_retention(store_merge(pages, archives), as_of, months)))
+    keys = ["family", "entry_id"]
+    row = F.struct(*[c for c in after.columns if c not in keys])
+    sides = (before.select(*keys, row.alias("old"), F.lit(None).cast(after.select(row).schema[0].dataType).alias("new"))
+             .unionByName(after.select(*keys, F.lit(None).cast(before.select(row).schema[0].dataType).alias("old"), row.alias("new"))))
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+              .when(~F.col("old").eqNullSafe(F.col("new")), "changed"))
+    return (sides.groupBy(*keys).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+            .select(*keys, change.alias("change"), "new.*").filter(F.col("change").isNotNull()))
+
+
 def feed_conversion(spark: SparkSession, folder: str, split: bool = False,
                     kinds: tuple[str, ...] = tables.KINDS, out: str | None = None) -> DataFrame:
     """Whole conversion: landed pages to tables written per family; returns rows per table and family.

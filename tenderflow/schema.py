@@ -52,6 +52,9 @@ CONSULTATION_MARK = "struct<PreliminaryMarketConsultationID:string>"
 FOLDER_SNAPSHOT = ("struct<ContractFolderID:string, ProcurementProject:struct<Name:array<string>, "
                    "BudgetAmount:struct<TaxExclusiveAmount:string>>, TenderResult:array<struct<ResultCode:string>>>")
 
+# The same of a consultation, for snapshots of every kind.
+CONSULTATION_SNAPSHOT = "struct<ProcurementProject:struct<Name:array<string>, BudgetAmount:struct<TaxExclusiveAmount:string>>>"
+
 TOMBSTONE = "struct<_ref:string, _when:string>"
 
 # Parse levels: which payload schemas (folder, consultation) are read.  ``links``
@@ -59,6 +62,7 @@ TOMBSTONE = "struct<_ref:string, _when:string>"
 PAYLOAD_LEVELS = {
     "entries": (FOLDER_MARK, CONSULTATION_MARK),
     "tender_snapshot": (FOLDER_SNAPSHOT, CONSULTATION_MARK),
+    "snapshot": (FOLDER_SNAPSHOT, CONSULTATION_SNAPSHOT),
     "full": (FOLDER, CONSULTATION),
 }
 
@@ -75,6 +79,7 @@ def page_schema(level: str) -> str:
     ``links``            feed-level links only (chain walking);
     ``entries``          links, tombstones and entry heads with payload presence;
     ``tender_snapshot``  as ``entries`` plus the fields of the tender snapshot;
+    ``snapshot``         the same fields of every kind of record;
     ``full``             links, tombstones and entries with their whole payload.
     """
     parts = [f"link array<{LINK}>"]
