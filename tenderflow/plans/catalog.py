@@ -1,8 +1,8 @@
 """Column catalogue of the output tables.
 
 A column is a :class:`ColumnSpec`: output name, export header, display format and
-a null-safe extractor over the snapshot row (``e`` is the entry, ``r`` the result
-of a results row, ``lot`` its resolved project).  Columns with ``code_list`` are
+a null-safe extractor over the snapshot row (``e`` is the entry) or the results row
+(``r`` is the result, ``lot_project`` its resolved project).  Columns with ``code_list`` are
 decoded after extraction.  Headers are the published sheet headers, used only for
 labelled export.
 """
@@ -118,7 +118,7 @@ def result_columns() -> list[ColumnSpec]:
     winner_id = _first(winner["PartyIdentification"])["ID"]
     total = r["AwardedTenderedProject"]["LegalMonetaryTotal"]
     return [
-        ColumnSpec("result_file_number", "Número de expediente", TEXT, _folder()["ContractFolderID"]),
+        ColumnSpec("result_file_number", "Número de expediente", TEXT, F.col("file_number")),
         ColumnSpec("lot", "Lote", TEXT, F.coalesce(F.col("lot_id"), F.lit("Sin lotes"))),
         ColumnSpec("lot_subject", "Objeto licitación/lote", TEXT, _first(p["Name"])),
         ColumnSpec("lot_estimated_value", "Valor estimado licitación/lote", MONEY, plain_decimal(ba["EstimatedOverallContractAmount"])),

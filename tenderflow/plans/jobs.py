@@ -361,12 +361,12 @@ def submission_deadlines(spark: SparkSession, folder: str) -> DataFrame:
 
 def award_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Lot, outcome, award date, winner and awarded amount per result of each current tender."""
-    rows = tables.with_results(_tender_snapshot(_feed(spark, folder)))
+    rows = tables.with_results(_tender_snapshot(_feed(spark, folder)), "family", "entry_id", "record_id",
+                               F.col("e.ContractFolderStatus.ContractFolderID").alias("file_number"))
     r = F.col("r")
     winner = r["WinningParty"]
     wid = F.get(winner["PartyIdentification"], 0)["ID"]
-    return rows.select("family", "entry_id", "result_pos", "record_id",
-                       F.col("e.ContractFolderStatus.ContractFolderID").alias("file_number"),
+    return rows.select("family", "entry_id", "result_pos", "record_id", "file_number",
                        F.coalesce(F.col("lot_id"), F.lit("Sin lotes")).alias("lot"),
                        r["ResultCode"].alias("outcome_code"), xsd_date(r["AwardDate"]).alias("award_date"),
                        F.get(winner["PartyName"], 0)["Name"].alias("winner_name"),
@@ -383,8 +383,8 @@ def buyer_suppliers(spark: SparkSession, folder: str) -> DataFrame:
     """
     clean = lambda party: F.upper(F.regexp_replace(party, r"^\s+|\s+$", ""))
     r = F.col("r")
-    awards = tables.with_results(_tender_snapshot(_feed(spark, folder))).select(
-        clean(fields.party_id(_buyer_party(), "NIF")).alias("buyer_tax_id"),
+    awards = tables.with_results(_tender_snapshot(_feed(spark, folder)), clean(fields.party_id(_buyer_party(), "NIF")).alias("buyer_tax_id")).select(
+        "buyer_tax_id",
         clean(F.get(r["WinningParty"]["PartyIdentification"], 0)["ID"]["_VALUE"]).alias("winner_id"),
         plain_decimal(r["AwardedTenderedProject"]["LegalMonetaryTotal"]["TaxExclusiveAmount"]).alias("net"))
     pairs = (awards.filter("buyer_tax_id != '' AND winner_id != '' AND net IS NOT NULL").groupBy("buyer_tax_id", "winner_id")
@@ -397,7 +397,7 @@ def buyer_suppliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def lot_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """Lot of each award result, falling back to the whole project."""
-    rows = tables.with_results(_tender_snapshot(_feed(spark, folder)))
+    rows = tables.with_results(_tender_snapshot(_feed(spark, folder)), "family", "entry_id")
     p = F.col("lot_project")
     return rows.select("family", "entry_id", "result_pos", F.coalesce(F.col("lot_id"), F.lit("Sin lotes")).alias("lot"),
                        "matched_lot", F.get(p["Name"], 0).alias("lot_subject"),

@@ -52,17 +52,24 @@ def resolve_lot(folder: Column, result: Column):
     return lot_id, matched, F.when(matched, pick["ProcurementProject"]).otherwise(folder["ProcurementProject"])
 
 
-def with_results(snapshot: DataFrame, outer: bool = False) -> DataFrame:
-    """One row per result (``result_pos``, ``r``) with ``lot_id``, ``matched_lot``, ``lot_project``.
+def resolved_results(folder: Column) -> Column:
+    """The results of a folder as structs of ``result_pos``, ``r``, ``lot_id``, ``matched_lot`` and ``lot_project``."""
+    def resolved(r: Column, i: Column) -> Column:
+        lot_id, matched, lot_project = resolve_lot(folder, r)
+        return F.struct(i.cast("int").alias("result_pos"), r.alias("r"), lot_id.alias("lot_id"), matched.alias("matched_lot"),
+                        lot_project.alias("lot_project"))
 
-    With ``outer`` a snapshot row without results keeps one row with NULL result.
+    return F.transform(folder["TenderResult"], resolved)
+
+
+def with_results(snapshot: DataFrame, *carried: str | Column) -> DataFrame:
+    """One row per result: the ``carried`` columns of the snapshot and those of :func:`resolved_results`.
+
+    Lots are resolved before the results are spread over rows, so the entry with all its lots
+    and results is not copied to each of them.
     """
-    explode = F.posexplode_outer if outer else F.posexplode
-    rows = snapshot.select("*", explode(F.col("e.ContractFolderStatus.TenderResult")).alias("result_pos", "r"))
-    lot_id, matched, lot_project = resolve_lot(F.col("e.ContractFolderStatus"), F.col("r"))
-    return (rows.withColumn("result_pos", F.col("result_pos").cast("int"))
-            .withColumn("lot_id", lot_id).withColumn("matched_lot", matched)
-            .withColumn("lot_project", lot_project))
+    narrow = snapshot.select(*carried, resolved_results(F.col("e.ContractFolderStatus")).alias("_results"))
+    return narrow.select(*[c for c in narrow.columns if c != "_results"], F.inline("_results"))
 
 
 def _with_eu_funding(df: DataFrame, codes: DataFrame | None) -> DataFrame:
@@ -83,12 +90,6 @@ def result_specs() -> list[ColumnSpec]:
     return catalog.leading("Link licitación", with_status=False) + catalog.result_columns()
 
 
-def wide_specs() -> list[ColumnSpec]:
-    guarded = [ColumnSpec(s.name, s.header, s.fmt, F.when(F.col("result_pos").isNotNull(), s.expr), s.code_list)
-               for s in catalog.result_columns()]
-    return tender_specs() + guarded
-
-
 def assignment_specs() -> list[ColumnSpec]:
     return catalog.leading("Link Encargo") + catalog.assignment_columns()
 
@@ -105,14 +106,21 @@ def tenders(snapshot: DataFrame, codes: DataFrame | None = None) -> DataFrame:
 
 def results(snapshot: DataFrame, codes: DataFrame | None = None) -> DataFrame:
     """One row per award result of each current tender: 3 leading and 23 result columns."""
-    rows = with_results(snapshot.filter(F.col("kind") == "tender"))
+    rows = with_results(snapshot.filter(F.col("kind") == "tender"), *KEYS, "record_id", "link", "effective_at",
+                        F.col("e.ContractFolderStatus.ContractFolderID").alias("file_number"))
     return project(rows, result_specs(), codes, RESULT_KEYS)
 
 
 def tenders_wide(snapshot: DataFrame, codes: DataFrame | None = None) -> DataFrame:
     """Tender columns repeated per result; a tender without results keeps one row."""
-    rows = with_results(_with_eu_funding(snapshot.filter(F.col("kind") == "tender"), codes), outer=True)
-    return project(rows, wide_specs(), codes, RESULT_KEYS)
+    rows = _with_eu_funding(snapshot.filter(F.col("kind") == "tender"), codes)
+    rows = rows.withColumn("_results", resolved_results(F.col("e.ContractFolderStatus")))
+    once = project(rows, tender_specs(), codes, [*KEYS, "_results"])
+    tender = [s.name for s in tender_specs()]
+    spread = once.select(*KEYS, *tender, F.inline_outer("_results"))
+    guarded = [ColumnSpec(s.name, s.header, s.fmt, F.when(F.col("result_pos").isNotNull(), s.expr), s.code_list)
+               for s in catalog.result_columns()]
+    return project(spread, guarded, codes, RESULT_KEYS + tender)
 
 
 def assignments(snapshot: DataFrame, codes: DataFrame | None = None) -> DataFrame:

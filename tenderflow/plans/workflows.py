@@ -14,7 +14,7 @@ from tenderflow.plans import tables
 from tenderflow.plans.export import write_tables
 from tenderflow.plans.feed import Feed
 from tenderflow.plans.jobs import AS_OF, MONTHS, _codes, _pages, first_link_per_period, snapshot_columns
-from tenderflow.plans.refresh import STORE_COLUMNS, apply_retention, compacted, store_candidates, store_merge
+from tenderflow.plans.refresh import apply_retention, compacted, store_candidates, store_merge
 from tenderflow.plans.summary import output_sizes, run_summary, stage_outcomes
 from tenderflow.session import cut_lineage, stored, work_path
 from tenderflow.sources.archives import validate_archives
@@ -96,8 +96,9 @@ def store_compaction(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, m
 
 
 def _store_feed(spark: SparkSession, store: DataFrame) -> Feed:
-    with_ids = cut_lineage(store.select(F.monotonically_increasing_id().alias("landing_id"), "store", "family",
-                                        F.col("page_name").alias("member_name"), "xml"))
+    """Write a page store once, with an id for each page, and read it as a feed."""
+    with_ids = stored(store.select(F.monotonically_increasing_id().alias("landing_id"), "store", "family",
+                                   F.col("page_name").alias("member_name"), "xml"), "page-store")
     return Feed(with_ids, with_ids)
 
 
@@ -176,10 +177,7 @@ def daily_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, mont
     planned = cut_lineage(plan)
     archives = planned_archives(_archives(spark, folder), planned)
     checks = validate_archives(archives)
-    store = apply_retention(store_merge(pages, archives), as_of, months).select(*STORE_COLUMNS)
-    store_path = work_path(spark, "daily-store")
-    store.write.mode("overwrite").parquet(store_path)
-    feed = _store_feed(spark, spark.read.parquet(store_path))
+    feed = _store_feed(spark, apply_retention(store_merge(pages, archives), as_of, months))
     built = tables.build_tables(stored(feed.snapshot("full"), "snapshot"), _codes(spark, folder), split=True, kinds=("tender",))
     target = out or work_path(spark, "daily-tables")
     written = write_tables(built, target)
