@@ -340,9 +340,9 @@ def archive_links(folder: str) -> list[dict]:
 
 
 # -- archives ------------------------------------------------------------------------------
-def archive_members(folder: str) -> list[dict]:
+def archive_members(folder: str, table: str = "feed_archives") -> list[dict]:
     out = []
-    for a in read(folder, "feed_archives"):
+    for a in read(folder, table):
         base = dict(archive_id=a["archive_id"], path=a["path"], period=period(a["path"]), load_seq=a["load_seq"])
         try:
             with zipfile.ZipFile(io.BytesIO(a["content"])) as z:

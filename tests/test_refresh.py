@@ -18,9 +18,9 @@ from tenderflow.streaming.refresh_stream import archive_stream, refresh_store_st
 AS_OF, CUTOFF = dt.date(2024, 7, 31), dt.date(2024, 2, 29)
 
 
-def model_store(folder, retention=True):
+def model_store(folder, retention=True, pages=("feed_pages",), archives=("feed_archives",)):
     best = {}
-    for r in M.read(folder, "feed_pages"):
+    for r in [r for table in pages for r in M.read(folder, table)]:
         fam = M.family(r["member_name"])
         if fam:
             row = dict(store=r["store"], family=fam, page_name=r["member_name"], period=M.period(r["archive"]),
@@ -29,8 +29,8 @@ def model_store(folder, retention=True):
             if key not in best or (row["period"], row["load_seq"], row["member_pos"]) > \
                     (best[key]["period"], best[key]["load_seq"], best[key]["member_pos"]):
                 best[key] = row
-    stores = {a["archive_id"]: a["store"] for a in M.read(folder, "feed_archives")}
-    for m in M.archive_members(folder):
+    stores = {a["archive_id"]: a["store"] for table in archives for a in M.read(folder, table)}
+    for m in [m for table in archives for m in M.archive_members(folder, table)]:
         if m["error"] is not None:
             continue
         name = M.last_segment(m["member_name"])
@@ -85,11 +85,30 @@ def test_stream_increments_restart_and_replay(spark, folder, scratch_dir):
     same_rows(replayed, want, [])
 
 
-def test_snapshot_after_refresh(spark, folder):
-    store = model_store(folder)
+def model_snapshot(folder, store):
+    """Current tenders of a page store, by the sequential model."""
     pages = [dict(landing_id=i, store=r["store"], archive="", period=r["period"], load_seq=r["load_seq"],
                   member_pos=r["member_pos"], member_name=r["page_name"], xml=r["xml"])
              for i, r in enumerate(store)]
     feed = M.Feed(folder, pages=pages)
-    want = [M.tender_snapshot_row(v) for v in feed.snapshot().values() if v["kind"] == "tender"]
-    same_rows(collect(workflows.snapshot_after_refresh(spark, folder)), want, [])
+    return [M.tender_snapshot_row(v) for v in feed.snapshot().values() if v["kind"] == "tender"]
+
+
+def test_snapshot_after_refresh(spark, folder):
+    same_rows(collect(workflows.snapshot_after_refresh(spark, folder)), model_snapshot(folder, model_store(folder)), [])
+
+
+def test_refresh_changes(spark, folder):
+    by_key = lambda rows: {(r["family"], r["entry_id"]): r for r in rows}
+    tables = ("feed_pages", "source_pages")
+    landed = M.Feed(folder, pages=[r for t in tables for r in M.read(folder, t)])
+    before = by_key(M.tender_snapshot_row(v) for v in landed.snapshot().values() if v["kind"] == "tender")
+    after = by_key(model_snapshot(folder, model_store(folder, pages=tables, archives=("feed_archives", "named_archives"))))
+    want = []
+    for key in before.keys() | after.keys():
+        old, new = before.get(key), after.get(key)
+        if old != new:
+            change = "added" if old is None else "removed" if new is None else "changed"
+            want.append(dict(new or dict.fromkeys(old), family=key[0], entry_id=key[1], change=change))
+    assert {r["change"] for r in want} == {"added", "removed", "changed"}
+    same_rows(collect(workflows.refresh_changes(spark, folder)), want, [])
