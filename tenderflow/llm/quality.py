@@ -18,6 +18,10 @@ from tenderflow.llm.common import NOT_SPACE, bind, row_of, stored, words_of
 
 WINDOW = 5
 
+# Letters and digits, between the punctuation that prose puts around words.
+PLAIN_WORD = (r"^[\p{Ps}\p{Pi}\p{Pf}\"'¿¡]*[\p{L}\p{M}\p{N}]+([-–—'’.,:/。，、：；！？]+[\p{L}\p{M}\p{N}]+)*"
+              r"[\p{Pe}\p{Pi}\p{Pf}\"'.,;:!?…。，、！？]*$")
+
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
 
@@ -58,6 +62,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
                     bind(F.filter(F.split("_text", "\n", -1), lambda x: x.rlike(NOT_SPACE)),
                          lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
                     _repeated_words(F.col("_words")).cast("long").alias("n_repeat_words"),
+                    F.size(F.filter("_words", lambda w: ~w.rlike(PLAIN_WORD))).cast("long").alias("n_odd_words"),
                     F.regexp_count("_text", F.lit(r"\p{Lu}")).cast("long").alias("n_upper"),
                     F.regexp_count("_text", F.lit(r"!")).cast("long").alias("n_shouts"),
                     F.regexp_count("_text", F.lit(r"[.?!;:]")).cast("long").alias("n_stops")))
@@ -68,6 +73,7 @@ def votes() -> dict[str, Column]:
 
     Each leaves a gap between its two thresholds, where it has nothing to say; texts of
     fewer than 20 words give ratios too little to go by, so most rules abstain there.
+    Common kinds of junk trip two rules, because a lone bad vote may be the rule's own fault.
     """
     chars, words = F.greatest("word_chars", F.lit(1)), F.greatest("n_words", F.lit(1))
     enough = F.col("n_words") >= 20
@@ -77,6 +83,7 @@ def votes() -> dict[str, Column]:
 
     return {
         "symbols": share(F.col("n_symbols") / chars, 0.01, 0.05),
+        "odd_words": share(F.col("n_odd_words") / words, 0.10, 0.30),
         "capitals": share(F.col("n_upper") / chars, 0.10, 0.40),
         "shouting": share(F.col("n_shouts") / words, 0.05, 0.30),
         "repeats": share(F.col("n_repeat_words") / words, 0.05, 0.20),
@@ -106,23 +113,23 @@ class VoteModel:
         return 1 / (1 + F.exp(-odds))
 
 
-def fit(measured: DataFrame, rounds: int = 12, most_false: float = 0.001) -> VoteModel:
+def fit(measured: DataFrame, rounds: int = 12, false_rate: float = 0.02, false_votes: float = 100.0,
+        true_rate: float = 0.25, true_votes: float = 20.0) -> VoteModel:
     """Estimate the rules' accuracies by expectation-maximisation over all documents.
 
-    Documents with the same votes are counted together first: eight rules with three
-    answers leave at most 6,561 rows, whatever the size of the corpus.  Every round is one
+    Documents with the same votes are counted together first: nine rules with three
+    answers leave at most 19,683 rows, whatever the size of the corpus.  Every round is one
     aggregation over them that returns one row of sums.
 
-    ``most_false`` is the largest share of good texts that any rule may be taken to fault.
-    Without it the estimate can settle on calling one common kind of junk good, because
-    junk of different kinds has little in common.
+    Each rule is first taken to fault ``false_rate`` of good texts and ``true_rate`` of bad
+    ones.  These guesses say which class is which, and weigh as much as ``false_votes`` and
+    ``true_votes`` votes: more votes than that outweigh them, so a rule that often faults
+    good texts loses its say.
     """
     rules = votes()
     counted = stored(measured.select(*[v.alias(k) for k, v in rules.items()]).groupBy(*rules).agg(F.count("*").alias("n")).coalesce(1),
                      "vote-counts")
-    # The start says what the classes mean: bad votes hardly ever fall on good texts, and a
-    # bad text trips one or two rules of eight, because each rule knows one kind of fault.
-    model = VoteModel(0.8, dict.fromkeys(rules, most_false), dict.fromkeys(rules, 0.15))
+    model = VoteModel(0.8, dict.fromkeys(rules, false_rate), dict.fromkeys(rules, true_rate))
     for _ in range(rounds):
         good = F.col("n") * F.col("_p")
         bad = F.col("n") * (1 - F.col("_p"))
@@ -132,10 +139,12 @@ def fit(measured: DataFrame, rounds: int = 12, most_false: float = 0.001) -> Vot
                 sums += [F.sum(F.when(F.col(rule) == BAD, weight)).alias(f"{rule}_{name}_bad"),
                          F.sum(F.when(F.col(rule) != ABSTAIN, weight)).alias(f"{rule}_{name}_all")]
         found = counted.withColumn("_p", model.posterior()).agg(*sums).first()
-        # Two added votes keep every rate off 0 and 1.
-        rate = lambda rule, name: ((found[f"{rule}_{name}_bad"] or 0) + 0.02) / ((found[f"{rule}_{name}_all"] or 0) + 2)
+
+        def rates(name: str, prior: float, weight: float) -> dict[str, float]:
+            return {r: ((found[f"{r}_{name}_bad"] or 0) + prior * weight) / ((found[f"{r}_{name}_all"] or 0) + weight) for r in rules}
+
         model = VoteModel(((found["good"] or 0) + 1) / ((found["good"] or 0) + (found["bad"] or 0) + 2),
-                          {r: min(most_false, rate(r, "good")) for r in rules}, {r: rate(r, "bad") for r in rules})
+                          rates("good", false_rate, false_votes), rates("bad", true_rate, true_votes))
     return model
 
 

@@ -89,6 +89,17 @@ def test_votes_separate_labelled_texts(spark, data_root):
     assert bad.filter("kept").count() <= 0.05 * bad.count()
 
 
+def test_good_texts_survive_a_rule_that_does_not_suit_them(spark):
+    rng = random.Random(8)
+    # Invented prose; one text in twenty is in a script without spaces, which looks like long words.
+    texts = [prose(rng, 60) if i % 20 else " ".join("".join(rng.choice("山川河石風家光地空水") for _ in range(24)) + "。" for _ in range(30)) for i in range(1000)]
+    noise = [" ".join(rng.choice("abcdefg") * 4 + "###" for _ in range(60)) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts + noise)), "doc_id long, text string")
+    faulted = quality.measure(docs).filter((F.col("doc.doc_id") < 1000) & (quality.votes()["long_words"] == quality.BAD)).count()
+    kept = {r.doc_id for r in quality.keep_good(docs).collect()}
+    assert faulted == 50 and kept == set(range(1000))
+
+
 def test_license_places_follow_the_markup():
     templates = [licenses.Template("name", "mit", "MIT License"),
                  licenses.Template("grant", "x", 'free <<beginOptional>>and open<<endOptional>> for <<var;name="who";words="1-2">> use')]
