@@ -90,12 +90,13 @@ def languages(text: Column, contents: dict[str, bytes], margin: float) -> Column
     return compute(text)
 
 
-def identify(docs: DataFrame, contents: dict[str, bytes], text: str = "text", margin: float = 0.001) -> DataFrame:
+def identify(docs: DataFrame, contents: dict[str, bytes], text: str = "text", margin: float = 0.03) -> DataFrame:
     """Every row of ``docs`` in ``doc``, with ``language``, ``score``, ``margin`` and ``accepted``.
 
     ``score`` weighs the best language against the others by their compressed bytes.
     ``margin`` is how much larger the second best is, as a share of the best; below the
-    given ``margin`` a text is not accepted.  NULL texts and texts without a letter are
+    given ``margin`` a text is not accepted.  At 0.03 most texts in a language without a
+    dictionary are turned away, and hardly any in one that has its own.  NULL texts and texts without a letter are
     ``und`` and never accepted; so is everything if there are no dictionaries.
     """
     return docs.select(row_of(docs), languages(F.col(f"`{text}`"), contents, margin).alias("found")).select("doc", "found.*")

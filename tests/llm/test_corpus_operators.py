@@ -166,6 +166,13 @@ def test_languages_of_held_out_texts(spark, data_root):
     assert judged.filter("lang = lang_pred").count() >= 0.95 * judged.count()
 
 
+def test_texts_in_an_unknown_language_are_not_accepted(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01/documents.parquet")).select("text", "lang").dropna()
+    found = language.identify(docs, language.dictionaries(docs.filter("lang <> 'fr'"))).select("doc.lang", "accepted").toPandas()
+    accepted = found.accepted.groupby(found.lang == "fr").mean()
+    assert accepted[True] < 0.25 and accepted[False] > 0.95
+
+
 def test_texts_without_letters_have_no_language():
     classifier = language.Classifier({"a": b"some words", "b": b"andere worte"})
     assert [classifier.classify(t, 0.0)["language"] for t in (None, "", " 12 _ !?")] == ["und"] * 3
