@@ -35,16 +35,17 @@ def dictionaries(labelled: DataFrame, text: str = "text", language: str = "lang"
                  characters: int = 400) -> dict[str, bytes]:
     """The dictionary of each language in ``labelled``.
 
-    Each is made of at most ``texts`` texts, chosen by a hash of their content, and at most
+    Each is made of at most ``texts`` different texts, chosen by a hash of their content, and at most
     ``characters`` from the middle of each, so that no long text fills it alone.  These two
     numbers bound what reaches the driver for each language.  Rows without a language or
     without text teach nothing.
     """
     body = F.col(f"`{text}`")
-    first = Window.partitionBy("language").orderBy("rank", "piece")
+    first = Window.partitionBy("language").orderBy("rank")
     middle = F.greatest(F.lit(1), (F.length(body) - characters) / 2).cast("int")
     sample = (labelled.filter(F.col(f"`{language}`").isNotNull() & body.isNotNull())
               .select(F.col(f"`{language}`").alias("language"), F.xxhash64(body).alias("rank"), body.substr(middle, F.lit(characters)).alias("piece"))
+              .dropDuplicates(["language", "rank"])
               .withColumn("n", F.row_number().over(first)).filter(F.col("n") <= texts))
     found: dict[str, list[str]] = {}
     for row in sample.orderBy("language", "n").collect():

@@ -55,12 +55,13 @@ def ngrams(low: int = 3, high: int = 5) -> Column:
 
 
 def train(labelled: DataFrame, features: int = 1 << 15, rows: int = 10_000) -> PipelineModel | None:
-    """Fit on a table of ``url`` and ``allow``, of which at most ``rows`` are used, chosen by a hash of the URL.
+    """Fit on a table of ``url`` and ``allow``, of which at most ``rows`` URLs are used, chosen by a hash.
 
-    None if the table is empty.
+    A repeated URL counts once, with the label that most of its rows have.  None if the table is empty.
     """
     sample = (labelled.dropna(subset=["url", "allow"]).select("url", F.col("allow").cast("double").alias("label"))
-              .orderBy(F.xxhash64("url"), "label").limit(rows)
+              .groupBy("url").agg((F.avg("label") >= 0.5).cast("double").alias("label"))
+              .orderBy(F.xxhash64("url"), "url").limit(rows)
               .select("label", host(F.col("url")).alias("host"), path(F.col("url")).alias("path")).withColumn("grams", ngrams()))
     if sample.isEmpty():
         return None

@@ -173,6 +173,23 @@ def test_texts_in_an_unknown_language_are_not_accepted(spark, data_root):
     assert accepted[True] < 0.25 and accepted[False] > 0.95
 
 
+def test_copies_take_one_place_in_a_dictionary(spark):
+    texts = spark.range(300).select(F.concat(F.lit("text "), "id").alias("text"), F.lit("en").alias("lang"))
+    first = texts.orderBy(F.xxhash64("text")).limit(1)
+    copies = first.crossJoin(spark.range(400)).select("text", "lang")
+    lines = language.dictionaries(texts.unionByName(copies))["en"].decode().split("\n")
+    assert len(lines) == len(set(lines)) == 256
+
+
+def test_copies_take_one_place_in_the_url_sample(spark):
+    pages = spark.createDataFrame([(f"http://{n}{i}.net/{i}", n == "river") for n in ("pills", "river") for i in range(30)], "url string, allow boolean")
+    first = pages.orderBy(F.xxhash64("url")).limit(1)
+    copies = first.crossJoin(spark.range(100)).select("url", "allow")
+    model = urls.train(pages.unionByName(copies), rows=60)
+    found = urls.judge(pages, [], model).select("doc.allow", F.col("allow").alias("found")).toPandas()
+    assert (found.iloc[:, 0] == found.iloc[:, 1]).all()
+
+
 def test_texts_without_letters_have_no_language():
     classifier = language.Classifier({"a": b"some words", "b": b"andere worte"})
     assert [classifier.classify(t, 0.0)["language"] for t in (None, "", " 12 _ !?")] == ["und"] * 3
