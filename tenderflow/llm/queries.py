@@ -93,9 +93,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
                         F.col("type").alias("record_type"), "refers_to")
 
 
-def url_verdicts(pages: DataFrame, labelled: DataFrame) -> DataFrame:
-    """The verdict on every page's URL: that of the listed rules, else of a model trained on ``labelled``."""
-    found = urls.judge(pages.select("page_id", "url"), URL_RULES, urls.train(labelled))
+def url_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """The verdict on every page's URL: that of the listed rules, else of a model trained on labelled examples."""
+    found = urls.judge(read(spark, folder, "pages").select("page_id", "url"), URL_RULES, urls.train(urls.examples(spark)))
     return found.select("doc.page_id", "host", "path", "rule", F.when(F.col("allow"), "allow").otherwise("block").alias("verdict"), "score")
 
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import csv
+import os
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderflow.llm.common import row_of
@@ -45,16 +47,27 @@ def matching_rule(rules: list[Rule]) -> Column:
 
 def ngrams(low: int = 3, high: int = 5) -> Column:
     """Character n-grams of host and path, each marked with the part that it comes from."""
+    def of_length(text: Column, part: str, n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.length(text) - n + 1)
+        # The function takes one argument: a second one would be the position in the array.
+        grams = F.transform(starts, lambda i: F.concat(F.lit(part[0] + ":"), F.substring(text, i, F.lit(n))))
+        return F.when(F.length(text) >= n, grams).otherwise(F.array().cast("array<string>"))
+
     def of(part: str) -> Column:
         text = F.concat(F.lit("^"), F.col(part), F.lit("$"))
-        grams = [F.when(F.length(text) >= n, F.transform(F.sequence(F.lit(1), F.length(text) - n + 1), lambda i, n=n: F.concat(
-            F.lit(part[0] + ":"), F.substring(text, i, F.lit(n))))).otherwise(F.array().cast("array<string>")) for n in range(low, high + 1)]
-        return F.concat(*grams)
+        return F.concat(*[of_length(text, part, n) for n in range(low, high + 1)])
 
     return F.concat(of("host"), of("path"))
 
 
-def train(labelled: DataFrame, features: int = 1 << 15, rows: int = 10_000) -> PipelineModel | None:
+def examples(spark: SparkSession) -> DataFrame:
+    """The labelled URLs that come with the package: invented hosts of unwanted and of ordinary sites."""
+    with open(os.path.join(os.path.dirname(__file__), "labelled_urls.csv"), newline="") as file:
+        rows = [(r["url"], r["allow"] == "true") for r in csv.DictReader(file)]
+    return spark.createDataFrame(rows, "url string, allow boolean")
+
+
+def train(labelled: DataFrame, features: int = 1 << 15, rows: int = 10_000, penalty: float = 0.001) -> PipelineModel | None:
     """Fit on a table of ``url`` and ``allow``, of which at most ``rows`` URLs are used, chosen by a hash.
 
     A repeated URL counts once, with the label that most of its rows have.  None if the table is empty.
@@ -66,7 +79,7 @@ def train(labelled: DataFrame, features: int = 1 << 15, rows: int = 10_000) -> P
     if sample.isEmpty():
         return None
     hashed = HashingTF(inputCol="grams", outputCol="features", numFeatures=features, binary=True)
-    return Pipeline(stages=[hashed, LogisticRegression(maxIter=30, regParam=0.01, standardization=False)]).fit(sample)
+    return Pipeline(stages=[hashed, LogisticRegression(maxIter=30, regParam=penalty, standardization=False)]).fit(sample)
 
 
 def judge(pages: DataFrame, rules: list[Rule], model: PipelineModel | None, url: str = "url", threshold: float = 0.5) -> DataFrame:

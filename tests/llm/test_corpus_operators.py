@@ -228,6 +228,17 @@ def test_url_rules_and_model(spark):
     assert urls.judge(pages, rules, urls.train(labelled.limit(0))).filter("allow").count() == 7
 
 
+def test_url_model_knows_names_it_was_not_taught(spark):
+    named = urls.examples(spark).withColumn("part", F.pmod(F.xxhash64(F.regexp_replace(urls.host(F.col("url")), r"^(www|m|blog)\.|\.(example|test).*$", "")), F.lit(4)))
+    found = urls.judge(named.filter("part = 0"), [], urls.train(named.filter("part > 0"))).select(F.col("doc.allow").alias("label"), "allow").toPandas()
+    assert found.allow[found.label].mean() > 0.97 and (~found.allow[~found.label]).mean() > 0.6
+
+
+def test_ngrams_have_the_given_lengths(spark):
+    grams = spark.createDataFrame([("abc", "/")], "host string, path string").select(urls.ngrams(3, 4)).first()[0]
+    assert grams == ["h:^ab", "h:abc", "h:bc$", "h:^abc", "h:abc$", "p:^/$"]
+
+
 def test_nearest_codes_are_exact(spark):
     rng = np.random.default_rng(2)
     codes = rng.integers(-2**63, 2**63, 600, dtype=np.int64)
