@@ -7,10 +7,25 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderflow.llm import bpe, hamming, language, licenses, mixing, quality, sharding, simhash, urls, warc
+from tenderflow.llm import (
+    alignment,
+    bpe,
+    hamming,
+    language,
+    licenses,
+    minhash,
+    mixing,
+    phrases,
+    quality,
+    sharding,
+    simhash,
+    urls,
+    warc,
+)
 from tenderflow.llm.common import read
 
 VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 # Weights dealt to the sources in turn.
 WEIGHTS = [5, 2, 1]
@@ -25,9 +40,9 @@ URL_RULES = [
 ]
 
 
-def vocabulary(folder: str | None = None) -> str:
-    """Path of the vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary(folder: str | None = None, name: str = VOCABULARY) -> str:
+    """Path of a vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,3 +118,21 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of every document and the smallest id of its group of near duplicates."""
     found = simhash.near_duplicates(read(spark, folder, "documents").select("doc_id", "text"), shingle=4, distance=4)
     return found.select("doc.doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85% of their three-word shingles, and which of each group to keep."""
+    found = minhash.near_duplicates(read(spark, folder, "documents").select("doc_id", "text"), shingle=3, percent=85)
+    return found.select("doc.doc_id", "n_shingles", "component_id", (F.col("doc.doc_id") == F.col("component_id")).alias("kept"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most beyond chance."""
+    found = phrases.collocations(read(spark, folder, "documents").select("text", "lang"))
+    return found.withColumnRenamed("language", "lang")
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary line up in every document."""
+    found = alignment.align(read(spark, folder, "documents").select("doc_id", "text"), vocabulary(name=BYTE_VOCABULARY), vocabulary(name=PIECE_MODEL))
+    return found.select("doc.doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
