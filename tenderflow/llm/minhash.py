@@ -1,9 +1,9 @@
 """Near-duplicate texts by MinHash signatures, banding, and checks on whole shingle sets.
 
-Texts whose signatures agree in a band of minima meet in a bucket.  A bucket does not list
-all its pairs: its members are first compared with the one that shares buckets with the
-most others, which joins most of a group of copies at once.  Only members that this leaves
-in different components are then compared with each other.
+Texts whose signatures agree in a band of minima meet in a bucket.  Pairs are never listed:
+texts that meet are sent to one task, which compares the most central of them with all
+others first.  That joins most of a group of copies at once, and only texts that are still
+apart are compared further.
 """
 
 from __future__ import annotations
@@ -23,9 +23,9 @@ from tenderflow.llm.components import components
 # those with 0.8 six times in a hundred thousand.
 BANDS, WIDTH = 32, 6
 HASHES = BANDS * WIDTH
-# Shingles whose minima are computed at a time, those that one comparing task holds, and
-# the members of a bucket that one task compares with the rest.
-BLOCK, HELD, MET = 4096, 1 << 20, 4096
+# Shingles, or sets, that are handled at a time.  What one comparing task holds, on average: shingles, and
+# for each text as many as its overhead is worth.
+BLOCK, HELD, OVERHEAD = 4096, 1 << 20, 256
 
 _RANDOM = np.random.default_rng(85).integers(0, 1 << 63, (3, HASHES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 FACTORS, SHIFTS, MIXERS = _RANDOM
@@ -80,75 +80,78 @@ def signatures(text: Column, shingle: int) -> Column:
     return compute(text)
 
 
-def _promising(a: str, b: str, percent: int) -> Column:
-    """Whether two nodes can be similar enough by the sizes of their sets and the bits of their signatures.
+def most_differing_bits(percent: int) -> int:
+    """How many signature bits may differ between texts that share ``percent`` in 100 of their shingles.
 
-    Bits of equal minima agree and others do so half of the time.  Similar sets fail this
-    test only if they differ in more bits than six standard deviations above what is expected.
+    Bits of equal minima agree and others do so half of the time.  The limit lies six standard
+    deviations above what is expected, so it turns away next to no similar texts.
     """
     p = (1 - percent / 100) / 2
-    most = math.ceil(HASHES * p + 6 * math.sqrt(HASHES * p * (1 - p)))
-    differing = sum((F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])) for i in range(HASHES // 64)), F.lit(0))
-    n = [F.col(f"{a}.n"), F.col(f"{b}.n")]
-    return (F.least(*n) * 100 >= F.greatest(*n) * percent) & (differing <= most)
+    return math.ceil(HASHES * p + 6 * math.sqrt(HASHES * p * (1 - p)))
 
 
-def _confirmed(pairs: DataFrame, homes: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (u, v) whose whole shingle sets are similar enough.
+def common_shingles(own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """How many members each of the sets ``others`` has in common with ``own``; all are sorted and have members."""
+    flat = np.concatenate(others)
+    hit = own[np.minimum(np.searchsorted(own, flat), len(own) - 1)] == flat
+    lengths = np.array([len(s) for s in others])
+    return np.add.reduceat(hit, np.cumsum(lengths) - lengths, dtype=np.int64)
 
-    Nodes with the same home are dealt to the same place, in parts that a task can hold, and
-    each two places that have a pair in common are compared in one task.  So a text is sent once for
-    each place that it meets, not once for each pair.
+
+def links_between(sets: list[np.ndarray], bits: np.ndarray, percent: int) -> tuple[list[int], list[int]]:
+    """Links that join all sets which chains of similar sets join; central sets should come first.
+
+    Signatures are verified before whole sets are.  Sets that are joined already are not
+    compared any more, so a group of copies costs little more than one pass over it.
+    """
+    sizes, label, most = np.array([len(s) for s in sets]), np.arange(len(sets)), most_differing_bits(percent)
+    left, right = [], []
+    for i, own in enumerate(sets):
+        rest = slice(i + 1, None)
+        differing = np.bitwise_count(bits[rest] ^ bits[i]).sum(axis=1)
+        close = np.minimum(sizes[rest], sizes[i]) * 100 >= np.maximum(sizes[rest], sizes[i]) * percent
+        open_ = i + 1 + np.flatnonzero((label[rest] != label[i]) & close & (differing <= most))
+        for at in range(0, len(open_), BLOCK):
+            others = open_[at:at + BLOCK]
+            common = common_shingles(own, [sets[j] for j in others])
+            linked = others[100 * common >= percent * (sizes[i] + sizes[others] - common)]
+            merged, first = np.unique(label[linked], return_index=True)
+            left += [i] * len(first)
+            right += linked[first].tolist()
+            label[np.isin(label, merged)] = label[i]
+    return left, right
+
+
+def _similar(members: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """(u, v): links between texts that meet in a bucket, enough of them to join each group.
+
+    ``members`` has the ``bucket`` and ``m`` (``crowd``, ``node``, ``n``) of each text.  The member of a
+    bucket that meets most others is its centre, and texts live with the most crowded centre that they
+    meet.  Each place holds what one task can; a text also visits the places of others in its
+    buckets.  So a text is sent once to each place, and pairs are never listed.
     """
-    used = pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct().join(homes, "node")
-    sizes = stored(used.groupBy("home").agg(F.sum("n").alias("all")), "minhash-homes")
+    centres = members.groupBy("bucket").agg(F.max("m").alias("centre"))
+    homes = stored(members.join(centres, "bucket").groupBy("m").agg(F.max("centre").getField("node").alias("home"))
+                   .select("m.node", "home", (F.col("m.n") + OVERHEAD).alias("weight")), "minhash-homes")
+    sizes = stored(homes.groupBy("home").agg(F.sum("weight").alias("all")), "minhash-home-sizes")
     count = (sizes.agg(F.sum("all")).first()[0] or 0) // HELD + 1
     part = F.pmod(F.xxhash64("node"), F.floor(F.col("all") / HELD) + 1)
-    places = stored(used.join(sizes, "home").select("node", F.pmod(F.xxhash64("home", part), F.lit(count)).alias("place")), "minhash-places")
-    at = lambda end: places.select(F.col("node").alias(end), F.col("place").alias(f"{end}_place"))
-    dealt = stored(pairs.join(at("u"), "u").join(at("v"), "v").select(
-        "u", "v", F.least("u_place", "v_place").alias("low"), F.greatest("u_place", "v_place").alias("high")), "minhash-pairs")
-    needed = (dealt.select(F.col("low").alias("a"), F.col("high").alias("b"), F.explode(F.array("u", "v")).alias("node")).distinct()
-              .join(texts, "node").select("a", "b", "node", "text"))
-
-    def compare(asked: pa.Table, found: pa.Table) -> pa.Table:
-        sets = {node: shingle_set(text, shingle) for node, text in zip(found["node"].to_pylist(), found["text"].to_pylist())}
-        asked = asked.sort_by("u")
-        u, v = asked["u"].to_numpy(), asked["v"].to_numpy()
-        good = np.zeros(len(u), dtype=bool)
-        edges = np.flatnonzero(np.concatenate(([True], u[1:] != u[:-1], [True]))) if len(u) else []
-        for a, b in zip(edges, edges[1:]):
-            own = sets[u[a]]
-            for first in range(a, b, MET):
-                others = [sets[x] for x in v[first:min(b, first + MET)]]
-                lengths = np.array([len(s) for s in others])
-                flat = np.concatenate(others)
-                hit = own[np.minimum(np.searchsorted(own, flat), len(own) - 1)] == flat
-                common = np.add.reduceat(hit, np.cumsum(lengths) - lengths, dtype=np.int64)
-                good[first:first + len(others)] = 100 * common >= percent * (len(own) + lengths - common)
-        return pa.table({"u": u[good], "v": v[good]})
-
-    return stored(dealt.groupBy("low", "high").cogroup(needed.groupBy("a", "b")).applyInArrow(compare, "u long, v long"), "minhash-links")
-
-
-def _apart(members: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
-    """(u, v): promising pairs of a bucket that lie in different components of ``joined``.
-
-    Members of a bucket's largest component are compared with the others only.  A crowded
-    bucket is dealt over several tasks.
-    """
-    rooted = members.join(joined, F.col("m.node") == F.col("node"), "left").select("bucket", "m", F.coalesce("root", "m.node").alias("root"))
-    rooted = stored(rooted, "minhash-rooted")
-    mixed = (rooted.groupBy("bucket", "root").agg(F.count("*").alias("size")).groupBy("bucket")
-             .agg(F.max_by("root", F.struct("size", "root")).alias("main"), F.sum("size").alias("size"), F.count("*").alias("parts"))
-             .filter("parts > 1").select("bucket", "main", (F.floor(F.col("size") / MET) + 1).cast("int").alias("tasks")))
-    spread = rooted.join(mixed, "bucket")
-    few = spread.filter("root != main").select("bucket", F.col("m").alias("a"), F.col("root").alias("a_root"), F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"))
-    every = spread.select("bucket", F.col("m").alias("b"), F.col("root").alias("b_root"), (F.col("root") == F.col("main")).alias("in_main"),
-                          F.pmod(F.xxhash64("m.node"), F.col("tasks")).cast("int").alias("task"))
-    return (few.join(every, ["bucket", "task"])
-            .filter((F.col("a_root") != F.col("b_root")) & (F.col("in_main") | (F.col("a.node") < F.col("b.node"))) & _promising("a", "b", percent))
-            .select(F.least("a.node", "b.node").alias("u"), F.greatest("a.node", "b.node").alias("v")).distinct())
+    places = stored(homes.join(sizes, "home").select("node", F.pmod(F.xxhash64("home", part), F.lit(count)).alias("place")), "minhash-places")
+    placed = stored(members.select("bucket", "m.node").join(places, "node"), "minhash-placed")
+    others = placed.select("bucket", F.col("place").alias("other")).distinct()
+    visits = (placed.join(others, "bucket").filter("place != other")
+              .select("node", F.least("place", "other").alias("low"), F.greatest("place", "other").alias("high")).distinct())
+    here = places.select("node", F.col("place").alias("low"), F.col("place").alias("high"))
+    crowds = members.select("m.node", "m.crowd").distinct()
+
+    def compare(found: pa.Table) -> pa.Table:
+        found = found.sort_by([("crowd", "descending"), ("node", "ascending")])
+        nodes = found["node"].to_numpy()
+        bits = found["bits"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(nodes), -1)
+        left, right = links_between([shingle_set(t.as_py(), shingle) for t in found["text"]], bits, percent)
+        return pa.table({"u": nodes[left] if left else nodes[:0], "v": nodes[right] if right else nodes[:0]})
+
+    return (here.unionByName(visits).join(texts.join(crowds, "node"), "node").groupBy("low", "high").applyInArrow(compare, "u long, v long"))
 
 
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -165,19 +168,14 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shi
     own = F.col(f"doc.`{id}`")
     # Equal sets are one node, named by one of their rows.
     nodes = stored(marked.filter("n > 0").groupBy("key").agg(F.min("row").alias("node"), F.min(own).alias("first"), F.first("n").alias("n"),
-                                                             F.first("buckets").alias("buckets"), F.first("bits").alias("bits")), "minhash-nodes")
-    banded = nodes.select("node", F.explode("buckets").alias("bucket"))
+                                                             F.first("buckets").alias("buckets")), "minhash-nodes")
+    banded = nodes.select("node", "n", F.explode("buckets").alias("bucket"))
     shared = stored(banded.join(banded.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1"), "bucket"), "minhash-buckets")
-    crowd = shared.groupBy("node").agg(F.sum("size").alias("crowd")).join(nodes, "node").select(F.struct("crowd", "node", "n", "bits").alias("m"))
-    members = stored(shared.join(crowd, F.col("node") == F.col("m.node")).select("bucket", "m"), "minhash-members")
-    stars = stored(members.join(members.groupBy("bucket").agg(F.max("m").alias("centre")), "bucket").select("m", "centre").distinct(), "minhash-stars")
-    homes = stored(stars.groupBy(F.col("m.node").alias("node"), F.col("m.n").alias("n")).agg(F.max("centre").getField("node").alias("home")), "minhash-centres")
-    texts = marked.join(homes.select(F.col("node").alias("row")), "row", "left_semi").select(F.col("row").alias("node"), F.col(f"doc.`{text}`").alias("text"))
-
-    pairs = stars.filter((F.col("m.node") != F.col("centre.node")) & _promising("m", "centre", percent)).select(F.col("centre.node").alias("u"), F.col("m.node").alias("v"))
-    links = _confirmed(pairs, homes, texts, shingle, percent)
-    more = _confirmed(stored(_apart(members, components(links), percent), "minhash-apart"), homes, texts, shingle, percent)
-    joined = components(links.unionByName(more))
+    crowds = shared.groupBy("node").agg(F.sum("size").alias("crowd"))
+    members = stored(shared.join(crowds, "node").select("bucket", F.struct("crowd", "node", "n").alias("m")), "minhash-members")
+    texts = (marked.join(crowds.select(F.col("node").alias("row")), "row", "left_semi")
+             .select(F.col("row").alias("node"), F.col(f"doc.`{text}`").alias("text"), "bits"))
+    joined = components(stored(_similar(members, texts, shingle, percent), "minhash-links"))
 
     rooted = nodes.select("key", "node", "first").join(joined, "node", "left").select("key", "first", F.coalesce("root", "node").alias("root"))
     least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
