@@ -35,13 +35,6 @@ def decode(df: DataFrame, column: str, codes: DataFrame, list_name: str, out: st
     return joined.withColumn(out, value).drop("_code", "_label", "_hit")
 
 
-def decode_many(df: DataFrame, codes: DataFrame, mapping: list[tuple[str, str]]) -> DataFrame:
-    """Decode several columns; ``mapping`` is (column, list name) pairs."""
-    for column, list_name in mapping:
-        df = decode(df, column, codes, list_name)
-    return df
-
-
 def fits_broadcast(codes: DataFrame) -> bool:
     """One row count of all code lists, reused for every decoded column."""
     return codes.count() <= CODE_LIST_ROW_LIMIT

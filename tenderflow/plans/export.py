@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderflow.functions.names import FAMILIES
 from tenderflow.plans.catalog import LONG_DATE, MONEY, NUMBER, SHORT_DATE
-from tenderflow.session import cut_lineage
+from tenderflow.plans.tables import FEED_ORDER
+from tenderflow.session import cut_lineage, file_system
 
 
 def money_text(x: Column) -> Column:
@@ -64,10 +65,29 @@ def in_feed_order(rows: DataFrame) -> DataFrame:
             .orderBy("family", "export_pos"))
 
 
-def _exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _arranged(table: DataFrame) -> DataFrame:
+    """A table in visiting order within each family, without the columns that say so; others as they are.
+
+    Rows are range-partitioned, so part files follow each other by name, however many there are.
+    """
+    if not set(FEED_ORDER) <= set(table.columns):
+        return table
+    keys = [F.col(c).asc_nulls_first() for c in ["family", *FEED_ORDER, "result_pos"] if c in table.columns]
+    return table.repartitionByRange(*keys).sortWithinPartitions(*keys).drop(*FEED_ORDER)
+
+
+def rows_in_file_order(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a written table with ``row_no``: their place within the family, files taken by name and read from the top."""
+    rows = spark.read.parquet(path).select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    files = rows.groupBy("family", "_file").agg(F.count("*").alias("_n"))
+    earlier = Window.partitionBy("family").orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = files.select("family", "_file", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    return rows.join(starts, ["family", "_file"]).withColumn("row_no", F.col("_start") + F.col("_row")).drop("_file", "_row", "_start")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, p = file_system(spark, path)
+    return fs.exists(p)
 
 
 def write_tables(tables: dict[str, DataFrame], path: str, fmt: str = "parquet", headers: bool = False,
@@ -77,11 +97,12 @@ def write_tables(tables: dict[str, DataFrame], path: str, fmt: str = "parquet",
     With ``headers`` (CSV only), columns are renamed to their export headers and
     rendered as text.  Every family folder of every table exists afterwards: a
     family with no rows gets an empty file that still carries the schema (Parquet)
-    or the header line (CSV).  Returns the written folder per table.
+    or the header line (CSV).  Tables with the columns of ``FEED_ORDER`` are written so that their
+    files, read by name, list the rows in visiting order.  Returns the written folder per table.
     """
     written = {}
-    for name, df in tables.items():
-        out = df
+    for name, table in tables.items():
+        out = df = _arranged(table)
         if headers:
             out = format_for_export(df)
             renames = [F.col(f.name).alias((f.metadata or {}).get("header", f.name)) if f.name != "family"

@@ -1,63 +1,35 @@
-"""Page store upserts: merging archive members into the store, retention and the daily job."""
+"""Pages for the page store, from landed pages and from downloaded archives."""
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderflow.functions.names import last_segment, name_period
-from tenderflow.operators.landing import current_copies, retain, with_family
-from tenderflow.sources.archives import unpack_archives
-
-STORE_COLUMNS = ["store", "family", "page_name", "period", "load_seq", "member_pos", "source", "xml"]
+from tenderflow.operators.landing import with_family
+from tenderflow.sources.archives import members_of, unpack_archives
+from tenderflow.sources.page_store import PAGE_COLUMNS
 
 
 def store_candidates(feed_pages: DataFrame) -> DataFrame:
-    """Landed pages with a family as store rows (``source`` = ``store``)."""
-    return (with_family(feed_pages.select("store", "archive", "load_seq", "member_pos", "member_name", "xml"))
-            .select("store", "family", F.col("member_name").alias("page_name"),
-                    name_period(F.col("archive")).alias("period"), "load_seq",
-                    F.col("member_pos").cast("int").alias("member_pos"), F.lit("store").alias("source"), "xml"))
-
-
-def archive_candidates(archives: DataFrame) -> DataFrame:
-    """Page members of readable archives as store rows (``source`` = ``archive``)."""
-    members = unpack_archives(archives).filter(F.col("error").isNull())
-    named = members.withColumn("page_name", last_segment(F.col("member_name")))
-    return (with_family(named, "page_name")
-            .select("store", "family", "page_name", "period", "load_seq", "member_pos",
-                    F.lit("archive").alias("source"), "xml"))
+    """Landed pages with a family as rows of the page store (``source`` = ``store``)."""
+    landed = feed_pages.select("landing_id", "store", "archive", "load_seq", "member_pos", "member_name", "xml")
+    return with_family(landed).select(
+        "store", "family", F.col("member_name").alias("page_name"), name_period(F.col("archive")).alias("period"), "load_seq",
+        F.col("member_pos").cast("int").alias("member_pos"), F.lit("store").alias("source"), F.col("landing_id").alias("origin"), "xml")
 
 
-def merge_store(candidates: DataFrame) -> DataFrame:
-    """Newest copy per (store, family, page_name) by (period, load_seq, member_pos).
+def member_candidates(members: DataFrame) -> DataFrame:
+    """Page members of readable archives as rows of the page store (``source`` = ``archive``)."""
+    named = members.filter(F.col("error").isNull()).withColumn("page_name", last_segment(F.col("member_name")))
+    return (with_family(named, "page_name").withColumn("source", F.lit("archive")).withColumn("origin", F.col("archive_id"))
+            .select(*PAGE_COLUMNS))
 
-    Between equal keys an archive copy wins, so merging a store with archives it
-    already holds changes nothing.
-    """
-    w = Window.partitionBy("store", "family", "page_name").orderBy(
-        F.col("period").desc(), F.col("load_seq").desc(), F.col("member_pos").desc(),
-        (F.col("source") == "archive").desc())
-    return (candidates.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
-            .select(*STORE_COLUMNS))
-
-
-def store_merge(feed_pages: DataFrame, archives: DataFrame) -> DataFrame:
-    return merge_store(store_candidates(feed_pages).unionByName(archive_candidates(archives)))
-
-
-def apply_retention(store: DataFrame, as_of: dt.date | str, months: int) -> DataFrame:
-    return retain(store, as_of, months, name_col="page_name")
 
+def archive_candidates(archives: DataFrame) -> DataFrame:
+    return member_candidates(unpack_archives(archives))
 
-def compacted(landings: DataFrame, as_of: dt.date | str, months: int) -> DataFrame:
-    """The newest copy of each page within retention, of a store that holds every landed copy.
 
-    Copies are chosen by their names and numbers alone; page text is only fetched for those
-    that stay.
-    """
-    chosen = retain(current_copies(with_family(landings.drop("xml"))), as_of, months)
-    return (landings.select("landing_id", "xml").join(chosen, "landing_id")
-            .select("store", "family", F.col("member_name").alias("page_name"), "landing_id", "period", "load_seq", "page_date", "xml"))
+def content_candidates(contents: DataFrame) -> DataFrame:
+    """The same from archives that were unpacked before (see :func:`tenderflow.sources.archives.archive_contents`)."""
+    return member_candidates(members_of(contents))

@@ -17,9 +17,11 @@ from tenderflow.plans import catalog
 from tenderflow.plans.catalog import ColumnSpec
 
 KEYS = ["family", "entry_id"]
-RESULT_KEYS = ["family", "entry_id", "result_pos"]
 KINDS = ("tender", "assignment", "consultation")
 
+# Where a record stands in the feed: its source, page and place on the page.
+FEED_ORDER = ["source_ord", "page_pos", "item_pos"]
+
 
 def project(df: DataFrame, specs: list[ColumnSpec], codes: DataFrame | None = None,
             keys: list[str] = KEYS) -> DataFrame:
@@ -98,58 +100,60 @@ def consultation_specs() -> list[ColumnSpec]:
     return catalog.leading("Link Consulta") + catalog.consultation_columns()
 
 
-def tenders(snapshot: DataFrame, codes: DataFrame | None = None) -> DataFrame:
+def tenders(snapshot: DataFrame, codes: DataFrame | None = None, keys: list[str] = KEYS) -> DataFrame:
     """One row per current tender: 4 leading and 32 tender columns."""
     rows = _with_eu_funding(snapshot.filter(F.col("kind") == "tender"), codes)
-    return project(rows, tender_specs(), codes)
+    return project(rows, tender_specs(), codes, keys)
 
 
-def results(snapshot: DataFrame, codes: DataFrame | None = None) -> DataFrame:
+def results(snapshot: DataFrame, codes: DataFrame | None = None, keys: list[str] = KEYS) -> DataFrame:
     """One row per award result of each current tender: 3 leading and 23 result columns."""
-    rows = with_results(snapshot.filter(F.col("kind") == "tender"), *KEYS, "record_id", "link", "effective_at",
+    rows = with_results(snapshot.filter(F.col("kind") == "tender"), *keys, "record_id", "link", "effective_at",
                         F.col("e.ContractFolderStatus.ContractFolderID").alias("file_number"))
-    return project(rows, result_specs(), codes, RESULT_KEYS)
+    return project(rows, result_specs(), codes, [*keys, "result_pos"])
 
 
-def tenders_wide(snapshot: DataFrame, codes: DataFrame | None = None) -> DataFrame:
+def tenders_wide(snapshot: DataFrame, codes: DataFrame | None = None, keys: list[str] = KEYS) -> DataFrame:
     """Tender columns repeated per result; a tender without results keeps one row."""
     rows = _with_eu_funding(snapshot.filter(F.col("kind") == "tender"), codes)
     rows = rows.withColumn("_results", resolved_results(F.col("e.ContractFolderStatus")))
-    once = project(rows, tender_specs(), codes, [*KEYS, "_results"])
+    once = project(rows, tender_specs(), codes, [*keys, "_results"])
     tender = [s.name for s in tender_specs()]
-    spread = once.select(*KEYS, *tender, F.inline_outer("_results"))
+    spread = once.select(*keys, *tender, F.inline_outer("_results"))
     guarded = [ColumnSpec(s.name, s.header, s.fmt, F.when(F.col("result_pos").isNotNull(), s.expr), s.code_list)
                for s in catalog.result_columns()]
-    return project(spread, guarded, codes, RESULT_KEYS + tender)
+    return project(spread, guarded, codes, [*keys, "result_pos", *tender])
 
 
-def assignments(snapshot: DataFrame, codes: DataFrame | None = None) -> DataFrame:
+def assignments(snapshot: DataFrame, codes: DataFrame | None = None, keys: list[str] = KEYS) -> DataFrame:
     """One row per current in-house assignment: 4 leading and 20 columns from the first result."""
-    return project(snapshot.filter(F.col("kind") == "assignment"), assignment_specs(), codes)
+    return project(snapshot.filter(F.col("kind") == "assignment"), assignment_specs(), codes, keys)
 
 
-def consultations(snapshot: DataFrame, codes: DataFrame | None = None) -> DataFrame:
+def consultations(snapshot: DataFrame, codes: DataFrame | None = None, keys: list[str] = KEYS) -> DataFrame:
     """One row per current preliminary market consultation: 4 leading and 20 columns."""
-    return project(snapshot.filter(F.col("kind") == "consultation"), consultation_specs(), codes)
+    return project(snapshot.filter(F.col("kind") == "consultation"), consultation_specs(), codes, keys)
 
 
 def build_tables(snapshot: DataFrame, codes: DataFrame | None = None, split: bool = True,
-                 kinds: tuple[str, ...] = KINDS, with_results_table: bool = True) -> dict[str, DataFrame]:
+                 kinds: tuple[str, ...] = KINDS, with_results_table: bool = True, ordered: bool = False) -> dict[str, DataFrame]:
     """Tables of one layout.
 
     ``split`` gives tenders and results; otherwise one wide table.  Kinds not in
-    ``kinds`` are dropped, never moved to tenders.
+    ``kinds`` are dropped, never moved to tenders.  With ``ordered`` the tables also have the columns of
+    ``FEED_ORDER``, by which :func:`tenderflow.plans.export.write_tables` arranges their files.
     """
+    keys = KEYS + FEED_ORDER if ordered else KEYS
     out: dict[str, DataFrame] = {}
     if "tender" in kinds:
         if split:
-            out["tenders"] = tenders(snapshot, codes)
+            out["tenders"] = tenders(snapshot, codes, keys)
             if with_results_table:
-                out["results"] = results(snapshot, codes)
+                out["results"] = results(snapshot, codes, keys)
         else:
-            out["wide"] = tenders_wide(snapshot, codes)
+            out["wide"] = tenders_wide(snapshot, codes, keys)
     if "assignment" in kinds:
-        out["assignments"] = assignments(snapshot, codes)
+        out["assignments"] = assignments(snapshot, codes, keys)
     if "consultation" in kinds:
-        out["consultations"] = consultations(snapshot, codes)
+        out["consultations"] = consultations(snapshot, codes, keys)
     return out

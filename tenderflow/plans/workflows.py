@@ -4,42 +4,54 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tenderflow.functions.names import last_segment, name_date
 from tenderflow.operators import catalog as cat_ops
-from tenderflow.operators.landing import with_family
 from tenderflow.plans import tables
-from tenderflow.plans.export import write_tables
+from tenderflow.plans.export import rows_in_file_order, write_tables
 from tenderflow.plans.feed import Feed
 from tenderflow.plans.jobs import AS_OF, MONTHS, _codes, _pages, first_link_per_period, snapshot_columns
-from tenderflow.plans.refresh import apply_retention, compacted, store_candidates, store_merge
+from tenderflow.plans.refresh import archive_candidates, content_candidates, store_candidates
 from tenderflow.plans.summary import output_sizes, run_summary, stage_outcomes
 from tenderflow.session import cut_lineage, stored, work_path
-from tenderflow.sources.archives import validate_archives
-from tenderflow.sources.pages import parse_pages
+from tenderflow.sources.archives import archive_contents, verdicts_of
+from tenderflow.sources.page_store import PageStore
 from tenderflow.sources.tables import read_table
-from tenderflow.streaming.refresh_stream import (
-    archive_stream,
-    committed_batches,
-    current_store,
-    land_batch,
-    refresh_store_stream,
-    remove_folder,
-)
+from tenderflow.streaming.refresh_stream import archive_stream, refresh_store_stream
+
+PAGE = ["store", "family", "page_name", "period", "load_seq"]
 
 
 def _archives(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "feed_archives")
 
 
-def store_merge_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Batch upsert of landed pages and valid archive members into a written page store."""
-    merged = store_merge(_pages(spark, folder), _archives(spark, folder))
-    path = work_path(spark, "page-store")
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def _page_store(spark: SparkSession, folder: str, base: str | None) -> PageStore:
+    """The page store below ``base``, or a new one; an empty store begins with the landed pages."""
+    store = PageStore(spark, f"{base or work_path(spark, 'refresh')}/pages")
+    if store.is_empty():
+        store.land(store_candidates(_pages(spark, folder)))
+    return store
+
+
+def _dated(pages: DataFrame, *columns: str) -> DataFrame:
+    return pages.withColumn("page_date", name_date(F.col("page_name"))).select(*PAGE, *columns, "page_date", "xml")
+
+
+def store_merge_job(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """Batch upsert of landed pages and valid archive members into the page store."""
+    store = _page_store(spark, folder, base)
+    store.merge(archive_candidates(_archives(spark, folder)))
+    return store.pages().select(*PAGE, "member_pos", "source", "xml")
+
+
+def _streamed_store(spark: SparkSession, folder: str, as_of: dt.date, months: int, base: str | None) -> PageStore:
+    base = base or work_path(spark, "store-refresh")
+    store = _page_store(spark, folder, base)
+    refresh_store_stream(store, archive_stream(spark, folder), f"{base}/checkpoint", as_of, months)
+    return store
 
 
 def store_refresh_stream_job(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
@@ -49,11 +61,7 @@ def store_refresh_stream_job(spark: SparkSession, folder: str, as_of: dt.date =
     ``base`` is the folder of a lasting store: with the same folder, the next run takes only
     archives that have landed since, also after a stop in between.  Without it the store is new.
     """
-    base = base or work_path(spark, "store-refresh")
-    store = refresh_store_stream(spark, archive_stream(spark, folder), store_candidates(_pages(spark, folder)),
-                                 f"{base}/log", f"{base}/checkpoint", as_of, months)
-    return store.select("store", "family", "page_name", "period", "load_seq", "member_pos",
-                        name_date(F.col("page_name")).alias("page_date"), "xml")
+    return _dated(_streamed_store(spark, folder, as_of, months, base).pages(), "member_pos")
 
 
 def planned_archives(archives: DataFrame, plan: DataFrame) -> DataFrame:
@@ -62,52 +70,81 @@ def planned_archives(archives: DataFrame, plan: DataFrame) -> DataFrame:
     return archives.join(names, last_segment(F.col("path")) == F.col("_file"), "left_semi")
 
 
-def planned_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, months: int = MONTHS) -> DataFrame:
-    """The page store refreshed from only those archives that the load plan names."""
-    pages = _pages(spark, folder)
-    plan = cat_ops.plan_load(first_link_per_period(spark, folder), with_family(pages.select("member_name")), months)
-    merged = store_merge(pages, planned_archives(_archives(spark, folder), plan))
-    return stored(apply_retention(merged, as_of, months).select(
-        "store", "family", "page_name", "period", "load_seq", "source", "xml"), "planned-store")
+def planned_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, months: int = MONTHS, base: str | None = None) -> DataFrame:
+    """The page store refreshed from only those archives that the load plan names.
+
+    With the folder of a lasting store as ``base``, its pages stay and the plan follows from them.
+    """
+    store = _page_store(spark, folder, base)
+    plan = cat_ops.plan_load(first_link_per_period(spark, folder), store.pages(), months)
+    store.merge(archive_candidates(planned_archives(_archives(spark, folder), plan)), as_of, months)
+    return store.pages().select(*PAGE, "source", "xml")
 
 
 def refresh_replay(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, months: int = MONTHS) -> DataFrame:
     """The page store after each store's last archives arrive a second time; a replay changes nothing."""
-    base = work_path(spark, "store-replay")
-    store_refresh_stream_job(spark, folder, as_of, months, base)
+    store = _streamed_store(spark, folder, as_of, months, None)
     archives = _archives(spark, folder)
     last = archives.groupBy("store").agg(F.max("load_seq").alias("load_seq"))
-    land_batch(archives.join(last, ["store", "load_seq"], "left_semi"), len(committed_batches(spark, f"{base}/log")), f"{base}/log")
-    store = current_store(spark, store_candidates(_pages(spark, folder)), f"{base}/log", as_of, months)
-    return store.select("store", "family", "page_name", "period", "load_seq", name_date(F.col("page_name")).alias("page_date"), "xml")
+    store.merge(archive_candidates(archives.join(last, ["store", "load_seq"], "left_semi")), as_of, months)
+    return _dated(store.pages())
 
 
-def store_compaction(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, months: int = MONTHS) -> DataFrame:
-    """Write a page store that holds every landed copy, then rewrite it without superseded and expired pages.
+def store_compaction(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, months: int = MONTHS, base: str | None = None) -> DataFrame:
+    """Rewrite a page store without superseded and expired pages, and free their storage.
 
-    The new version is complete before the old one, which this run wrote itself, is removed.
+    ``base`` is the folder of an existing store; without it, a new one first takes in every landed copy.
     """
-    base = work_path(spark, "compacted-store")
-    pages = _pages(spark, folder).unionByName(read_table(spark, folder, "source_pages"))
-    pages.write.parquet(f"{base}/version=0")
-    compacted(spark.read.parquet(f"{base}/version=0"), as_of, months).write.parquet(f"{base}/version=1")
-    remove_folder(spark, f"{base}/version=0")
-    return spark.read.parquet(f"{base}/version=1")
+    store = PageStore(spark, f"{base or work_path(spark, 'compacted-store')}/pages")
+    if store.is_empty():
+        store.land(store_candidates(_pages(spark, folder).unionByName(read_table(spark, folder, "source_pages"))))
+    store.compact(as_of, months)
+    store.remove_superseded()
+    return _dated(store.pages().withColumn("landing_id", F.col("origin")), "landing_id")
+
+
+def month_ends(first: str, last: str) -> list[dt.date]:
+    """The last day of each month from ``first`` to ``last`` (``yyyy-mm``)."""
+    months = range(*[int(m[:4]) * 12 + int(m[5:]) + extra for m, extra in ((first, 0), (last, 1))])
+    return [dt.date(m // 12, m % 12 + 1, 1) - dt.timedelta(days=1) for m in months]
 
 
-def _store_feed(spark: SparkSession, store: DataFrame) -> Feed:
-    """Write a page store once, with an id for each page, and read it as a feed."""
-    with_ids = stored(store.select(F.monotonically_increasing_id().alias("landing_id"), "store", "family",
-                                   F.col("page_name").alias("member_name"), "xml"), "page-store")
-    return Feed(with_ids, with_ids)
+def scheduled_runs(spark: SparkSession, folder: str, dates: list[dt.date] | None = None, months: int = MONTHS, base: str | None = None) -> DataFrame:
+    """Run the scheduled refresh once for each of ``dates`` on one lasting page store; returns the store after each run.
+
+    A run sees the listing pages as they were: links up to its own month.  It loads the newest
+    ``months`` archives into an empty store, else only the newest, and then removes expired pages.
+    Archives that cannot be read are listed below ``<base>/problems``, and the run goes on without them.
+    """
+    base = base or work_path(spark, "scheduled-runs")
+    store = PageStore(spark, f"{base}/pages")
+    links = cut_lineage(first_link_per_period(spark, folder))
+    archives = _archives(spark, folder).unionByName(read_table(spark, folder, "named_archives"))
+    after = []
+    for as_of in dates or month_ends("2024-01", "2024-06"):
+        plan = cat_ops.latest_periods(links.filter(F.col("period") <= as_of.year * 100 + as_of.month), months if store.is_empty() else 1)
+        contents = stored(archive_contents(planned_archives(archives, plan)), "archive-contents")
+        verdicts_of(contents).filter("NOT accepted").write.mode("overwrite").parquet(f"{base}/problems/as_of={as_of}")
+        store.merge(content_candidates(contents), as_of, months)
+        after.append(stored(_dated(store.pages()).select(F.lit(as_of).alias("as_of"), "*"), "store-after-run"))
+        store.remove_superseded()
+    result = after[0]
+    for pages in after[1:]:
+        result = result.unionByName(pages)
+    return result
+
+
+def _store_feed(store: PageStore) -> Feed:
+    """The pages of a compacted store as a feed; where a page came from is its id."""
+    pages = store.pages().withColumn("landing_id", F.concat_ws("-", "source", "origin", "member_pos")).withColumnRenamed("page_name", "member_name")
+    return Feed(pages, pages)
 
 
 def snapshot_after_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
                            months: int = MONTHS) -> DataFrame:
     """Current tender snapshot rebuilt over the refreshed page store."""
-    store = store_refresh_stream_job(spark, folder, as_of, months)
-    snap = _store_feed(spark, store).snapshot("tender_snapshot").filter(F.col("kind") == "tender")
-    return snapshot_columns(snap)
+    store = _streamed_store(spark, folder, as_of, months, None)
+    return snapshot_columns(_store_feed(store).snapshot("tender_snapshot").filter(F.col("kind") == "tender"))
 
 
 def refresh_changes(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, months: int = MONTHS) -> DataFrame:
@@ -120,7 +157,9 @@ def refresh_changes(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, mo
     archives = _archives(spark, folder).unionByName(read_table(spark, folder, "named_archives"))
     tenders = lambda feed: snapshot_columns(feed.snapshot("tender_snapshot").filter(F.col("kind") == "tender"))
     before = tenders(Feed(pages))
-    after = tenders(_store_feed(spark, apply_retention(store_merge(pages, archives), as_of, months)))
+    store = PageStore(spark, work_path(spark, "changed-store"))
+    store.merge(store_candidates(pages).unionByName(archive_candidates(archives)), as_of, months)
+    after = tenders(_store_feed(store))
     keys = ["family", "entry_id"]
     row = F.struct(*[c for c in after.columns if c not in keys])
     sides = (before.select(*keys, row.alias("old"), F.lit(None).cast(after.select(row).schema[0].dataType).alias("new"))
@@ -138,7 +177,7 @@ def feed_conversion(spark: SparkSession, folder: str, split: bool = False,
     Defaults are the command-line job's: wide layout and every kind.
     """
     snapshot = stored(Feed(_pages(spark, folder)).snapshot("full"), "snapshot")
-    built = tables.build_tables(snapshot, _codes(spark, folder), split=split, kinds=kinds)
+    built = tables.build_tables(snapshot, _codes(spark, folder), split=split, kinds=kinds, ordered=True)
     target = out or work_path(spark, "conversion")
     written = write_tables(built, target)
     parts = [spark.read.parquet(path).groupBy("family").agg(F.count(F.lit(1)).alias("rows"))
@@ -168,35 +207,54 @@ def table_export(spark: SparkSession, folder: str, out: str | None = None) -> Da
     return spark.createDataFrame(rows, "table string, pos int, column string, header string, format string, path string")
 
 
+def ordered_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the four tables of each family in visiting order; returns their records as the files hold them.
+
+    ``row_no`` counts the records of a table from the first row of its first file, by file name.
+    """
+    snapshot = stored(Feed(_pages(spark, folder)).snapshot("full"), "snapshot")
+    written = write_tables(tables.build_tables(snapshot, _codes(spark, folder), ordered=True), out or work_path(spark, "ordered-tables"))
+    parts = []
+    for name, path in written.items():
+        rows = rows_in_file_order(spark, path)
+        lot = F.col("lot") if name == "results" else F.lit(None).cast("string")
+        parts.append(rows.select("family", F.lit(name).alias("table_name"), "row_no", "record_id", "link", "effective_at", lot.alias("lot")))
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
+
+
+def _summary(spark: SparkSession, outcomes: DataFrame, built: dict[str, DataFrame], target: str) -> DataFrame:
+    """Write the tables, counting their rows on the way, and summarise the run."""
+    counters = {name: Observation(name) for name in built}
+    written = write_tables({n: df.observe(counters[n], F.count(F.lit(1)).alias("rows")) for n, df in built.items()}, target)
+    counts = spark.createDataFrame([(n, c.get["rows"]) for n, c in counters.items()], "output string, rows bigint")
+    return run_summary(outcomes, output_sizes(spark, written), counts)
+
+
 def daily_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, months: int = MONTHS,
-                  out: str | None = None) -> DataFrame:
-    """Scheduled job: plan loads, land archives into the store, apply retention, rebuild the
-    split tenders and results tables and summarise the run."""
-    pages = _pages(spark, folder)
-    plan = cat_ops.plan_load(first_link_per_period(spark, folder), with_family(pages.select("member_name")), months)
-    planned = cut_lineage(plan)
-    archives = planned_archives(_archives(spark, folder), planned)
-    checks = validate_archives(archives)
-    feed = _store_feed(spark, apply_retention(store_merge(pages, archives), as_of, months))
-    built = tables.build_tables(stored(feed.snapshot("full"), "snapshot"), _codes(spark, folder), split=True, kinds=("tender",))
-    target = out or work_path(spark, "daily-tables")
-    written = write_tables(built, target)
-    page_states = parse_pages(with_family(pages.select("landing_id", "member_name", "xml")), level="links")
-    outcomes = stage_outcomes(checks, page_states).unionByName(
+                  out: str | None = None, base: str | None = None) -> DataFrame:
+    """Scheduled job: plan loads, land archives into the page store, remove expired pages, rebuild the
+    split tenders and results tables and summarise the run.
+
+    Give every run the same ``base``: pages of archives that earlier runs loaded stay in its store,
+    and only the newest archive is loaded again.
+    """
+    store = _page_store(spark, folder, base)
+    planned = cut_lineage(cat_ops.plan_load(first_link_per_period(spark, folder), store.pages(), months))
+    contents = stored(archive_contents(planned_archives(_archives(spark, folder), planned)), "archive-contents")
+    store.merge(content_candidates(contents), as_of, months)
+    feed = _store_feed(store)
+    built = tables.build_tables(stored(feed.snapshot("full"), "snapshot"), _codes(spark, folder), kinds=("tender",), ordered=True)
+    outcomes = stage_outcomes(verdicts_of(contents), feed.edges).unionByName(
         planned.agg(F.lit("plan").alias("stage"), F.count(F.lit(1)).alias("ok"), F.lit(0).cast("bigint").alias("failed")))
-    counts = spark.createDataFrame([(n, spark.read.parquet(p).count()) for n, p in written.items()],
-                                   "output string, rows bigint")
-    return run_summary(outcomes, output_sizes(spark, written), counts)
+    return _summary(spark, outcomes, built, out or work_path(spark, "daily-tables"))
 
 
 def run_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     """Summary of a conversion run over the landing tables: stages, outputs, sizes and problems."""
-    pages = _pages(spark, folder)
-    checks = validate_archives(_archives(spark, folder))
-    snapshot = stored(Feed(pages).snapshot("full"), "snapshot")
-    built = tables.build_tables(snapshot, _codes(spark, folder), split=True)
-    written = write_tables(built, work_path(spark, "summary-tables"))
-    page_states = parse_pages(with_family(pages.select("landing_id", "member_name", "xml")), level="links")
-    counts = spark.createDataFrame([(n, spark.read.parquet(p).count()) for n, p in written.items()],
-                                   "output string, rows bigint")
-    return run_summary(stage_outcomes(checks, page_states), output_sizes(spark, written), counts)
+    contents = stored(archive_contents(_archives(spark, folder)), "archive-contents")
+    feed = Feed(_pages(spark, folder))
+    built = tables.build_tables(stored(feed.snapshot("full"), "snapshot"), _codes(spark, folder), ordered=True)
+    return _summary(spark, stage_outcomes(verdicts_of(contents), feed.edges), built, work_path(spark, "summary-tables"))

@@ -25,19 +25,26 @@ class _Anchors(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag == "a":
             for name, value in attrs:
-                if name == "href" and value is not None:
-                    self.hrefs.append(value)
+                if name == "href":
+                    self.hrefs.append(value or "")
                     break
 
 
-def anchor_hrefs(html: str | None, base: str | None) -> list[str] | None:
-    """``href`` of every ``a`` element in document order, resolved against ``base``."""
+def _resolved(href: str, base: str) -> str | None:
+    try:
+        return urljoin(base, href.strip())
+    except ValueError:  # not an address, such as http://[bad
+        return None
+
+
+def anchor_hrefs(html: str | None, base: str | None) -> list[str | None] | None:
+    """``href`` of every ``a`` element in document order, resolved against ``base``; NULL where that is impossible."""
     if html is None:
         return None
     parser = _Anchors()
     parser.feed(html)
     parser.close()
-    return [urljoin(base or "", h.strip()) for h in parser.hrefs]
+    return [_resolved(h, base or "") for h in parser.hrefs]
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))

@@ -16,6 +16,9 @@ _FEED_ROOT = (r"^\x{FEFF}?\s*(<\?xml[^>]*\?>)?\s*(<!--[\s\S]*?-->\s*|<\?[^>]*\?>
 _AFTER_ROOT = (r"</(?:[A-Za-z_][\w.-]*:)?feed\s*>"
                r"(?:\s++|<!--[\s\S]*?-->|<\?[\s\S]*?\?>)*+[\s\S]")
 
+# Text in which a closing tag closes nothing.
+_NO_MARKUP = r"<!--[\s\S]*?-->|<!\[CDATA\[[\s\S]*?\]\]>"
+
 # Tags whose order decides the payload of an entry holding both payload elements.
 _PAYLOAD_TOKENS = (r"<(?:[A-Za-z_][\w.-]*:)?(entry|ContractFolderStatus|"
                    r"PreliminaryMarketConsultationStatus)[\s/>]")
@@ -23,8 +26,10 @@ _PAYLOAD_TOKENS = (r"<(?:[A-Za-z_][\w.-]*:)?(entry|ContractFolderStatus|"
 
 def page_state(xml: Column, parsed: Column) -> Column:
     """``empty``, ``malformed`` or ``feed``."""
+    # The second test is only made for the few pages that fail the first.
+    followed = xml.rlike(_AFTER_ROOT) & F.regexp_replace(xml, _NO_MARKUP, "").rlike(_AFTER_ROOT)
     return (F.when(xml.isNull() | (F.length(xml) == 0), F.lit("empty"))
-            .when(~xml.rlike(_FEED_ROOT) | xml.rlike(_AFTER_ROOT) | parsed.isNull() | parsed["_corrupt_record"].isNotNull(),
+            .when(~xml.rlike(_FEED_ROOT) | followed | parsed.isNull() | parsed["_corrupt_record"].isNotNull(),
                   F.lit("malformed"))
             .otherwise(F.lit("feed")))
 

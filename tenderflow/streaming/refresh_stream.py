@@ -1,19 +1,10 @@
 """Streaming refresh: newly landed archives are merged into the page store.
 
-``readStream`` over the archive table, ``trigger(availableNow=True)`` and
-``foreachBatch``.  The page store is an append-only log plus a view:
-
-* every micro-batch unpacks its archives and writes their page members, as store
-  rows, to ``<log>/batch=<batch id>``.  The write touches only that folder, so a
-  batch costs what it lands, and a replayed batch id rewrites the same folder from
-  the same input: restarts and replays change nothing;
-* the current store is the seed rows plus every committed batch folder, reduced
-  to the newest copy per (store, family, page name) and filtered by retention.
-  Retention tests the date in the page name only, so it commutes with the merge
-  and the streamed store equals one batch run over all archives.
-
-Superseded copies stay in the log until the store is compacted (see
-:func:`tenderflow.plans.workflows.store_compaction`).
+``readStream`` over the archive table, ``trigger(availableNow=True)`` and ``foreachBatch``.
+Every micro-batch unpacks its archives and lands their pages as a new version of the
+store, so a batch costs what it lands.  Once all archives are in, the store is compacted and
+retention applied.  A batch that is delivered again lands copies that compaction drops, so
+restarts and replays change nothing and the result equals one batch over all archives.
 """
 
 from __future__ import annotations
@@ -22,74 +13,18 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenderflow.plans.refresh import STORE_COLUMNS, apply_retention, archive_candidates, merge_store
-
-STORE_SCHEMA = ("store string, family string, page_name string, period int, load_seq bigint, "
-                "member_pos int, source string, xml string")
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def committed_batches(spark: SparkSession, log_path: str) -> list[str]:
-    """Folders of committed batches (those holding a ``_SUCCESS`` marker), by batch id."""
-    fs, root = _fs(spark, log_path)
-    if not fs.exists(root):
-        return []
-    found = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("batch="):
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                found.append((int(name[len("batch="):]), st.getPath().toString()))
-    return [path for _, path in sorted(found)]
-
+from tenderflow.plans.refresh import archive_candidates
+from tenderflow.sources.page_store import PageStore
 
-def read_log(spark: SparkSession, log_path: str) -> DataFrame | None:
-    """Store rows of every committed batch, or None before the first batch."""
-    paths = committed_batches(spark, log_path)
-    return spark.read.schema(STORE_SCHEMA).parquet(*paths) if paths else None
 
-
-def land_batch(batch: DataFrame, batch_id: int, log_path: str) -> None:
-    """Write the page members of one batch of archives as store rows (idempotent per batch id)."""
-    archive_candidates(batch).select(*STORE_COLUMNS).write.mode("overwrite").parquet(
-        f"{log_path}/batch={batch_id}")
-
-
-def current_store(spark: SparkSession, seed: DataFrame, log_path: str, as_of: dt.date | str,
-                  months: int = 5) -> DataFrame:
-    """Newest copy per page name over the seed rows and the logged batches, within retention."""
-    candidates = seed.select(*STORE_COLUMNS)
-    logged = read_log(spark, log_path)
-    if logged is not None:
-        candidates = candidates.unionByName(logged)
-    return merge_store(apply_retention(candidates, as_of, months)).select(*STORE_COLUMNS)
-
-
-def refresh_store_stream(spark: SparkSession, archive_stream: DataFrame, seed: DataFrame,
-                         log_path: str, checkpoint_path: str, as_of: dt.date | str, months: int = 5) -> DataFrame:
-    """Run the refresh stream until all available archives are processed; return the store.
-
-    ``seed`` holds store rows (see :mod:`tenderflow.plans.refresh`) that exist before
-    the first batch, such as pages landed by earlier loads.
-    """
-    query = (archive_stream.writeStream
-             .foreachBatch(lambda batch, batch_id: land_batch(batch, batch_id, log_path))
+def refresh_store_stream(store: PageStore, archives: DataFrame, checkpoint_path: str, as_of: dt.date | str, months: int = 5) -> None:
+    """Run the refresh stream until all available archives are in ``store``."""
+    query = (archives.writeStream
+             .foreachBatch(lambda batch, _: store.land(archive_candidates(batch)))
              .option("checkpointLocation", checkpoint_path)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return current_store(spark, seed, log_path, as_of, months)
-
-
-def remove_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the calling job has written in this run."""
-    fs, folder = _fs(spark, path)
-    fs.delete(folder, True)
+    store.compact(as_of, months)
 
 
 def archive_stream(spark: SparkSession, folder: str, table: str = "feed_archives",

@@ -12,13 +12,15 @@ import feed_model as M
 from test_feed_model import collect, same_rows
 from tenderflow.plans import workflows
 from tenderflow.plans.refresh import store_candidates
+from tenderflow.sources.page_store import PageStore
 from tenderflow.sources.tables import read_table
 from tenderflow.streaming.refresh_stream import archive_stream, refresh_store_stream
 
 AS_OF, CUTOFF = dt.date(2024, 7, 31), dt.date(2024, 2, 29)
 
 
-def model_store(folder, retention=True, pages=("feed_pages",), archives=("feed_archives",)):
+def model_store(folder, retention=True, pages=("feed_pages",), archives=("feed_archives",), only=None):
+    """Rows of the page store; ``only`` names the archives that count, by file name."""
     best = {}
     for r in [r for table in pages for r in M.read(folder, table)]:
         fam = M.family(r["member_name"])
@@ -31,7 +33,7 @@ def model_store(folder, retention=True, pages=("feed_pages",), archives=("feed_a
                 best[key] = row
     stores = {a["archive_id"]: a["store"] for table in archives for a in M.read(folder, table)}
     for m in [m for table in archives for m in M.archive_members(folder, table)]:
-        if m["error"] is not None:
+        if m["error"] is not None or (only is not None and M.last_segment(m["path"]) not in only):
             continue
         name = M.last_segment(m["member_name"])
         fam = M.family(name)
@@ -70,19 +72,20 @@ def test_stream_increments_restart_and_replay(spark, folder, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
     os.makedirs(landing)
     pq.write_table(archives.slice(0, half), os.path.join(landing, "feed_archives-1.parquet"))
-    seed = store_candidates(read_table(spark, folder, "feed_pages"))
-    log, ckpt = os.path.join(scratch_dir, "log"), os.path.join(scratch_dir, "checkpoint")
-    first = refresh_store_stream(spark, archive_stream(spark, landing), seed, log, ckpt, AS_OF)
-    assert first.count() > 0
+    store = PageStore(spark, os.path.join(scratch_dir, "pages"))
+    store.land(store_candidates(read_table(spark, folder, "feed_pages")))
+    columns = ["store", "family", "page_name", "period", "load_seq", "member_pos", "source", "xml"]
+
+    def refreshed(checkpoint):
+        refresh_store_stream(store, archive_stream(spark, landing), os.path.join(scratch_dir, checkpoint), AS_OF)
+        return collect(store.pages().select(*columns))
+
+    assert refreshed("checkpoint")
     pq.write_table(archives.slice(half), os.path.join(landing, "feed_archives-2.parquet"))
-    second = collect(refresh_store_stream(spark, archive_stream(spark, landing), seed, log, ckpt, AS_OF))
-    want = [{k: v for k, v in r.items()} for r in model_store(folder)]
-    same_rows(second, want, [])
-    restarted = collect(refresh_store_stream(spark, archive_stream(spark, landing), seed, log, ckpt, AS_OF))
-    same_rows(restarted, want, [])
-    replayed = collect(refresh_store_stream(spark, archive_stream(spark, landing), seed, log,
-                                            os.path.join(scratch_dir, "checkpoint-2"), AS_OF))
-    same_rows(replayed, want, [])
+    want = model_store(folder)
+    same_rows(refreshed("checkpoint"), want, [])
+    same_rows(refreshed("checkpoint"), want, [])
+    same_rows(refreshed("checkpoint-2"), want, [])
 
 
 def model_snapshot(folder, store):
