@@ -90,11 +90,12 @@ def nearest_codes(queries: DataFrame, table: DataFrame, k: int) -> DataFrame:
     """(query_id, rank, id, distance): the ``k`` codes of ``table`` nearest to each of ``queries``.
 
     Both have ``id`` and ``code``; rows with a NULL in either are left out.  Ties go to the
-    smaller id, and a query never finds its own id.  The table is dealt into blocks of
+    smaller id, and a query never finds its own id.  Of rows with the same id one counts, that with the smallest code.  The table is dealt into blocks of
     bounded size by a hash of the id, each block answers the queries for itself, and the
     best of all blocks remain; equal codes are spread over blocks like any others.
     """
-    table, queries = table.dropna(subset=["id", "code"]), queries.dropna(subset=["id", "code"])
+    once = lambda rows: rows.dropna(subset=["id", "code"]).groupBy("id").agg(F.min("code").alias("code"))
+    table, queries = once(table), once(queries)
     blocks = table.count() // INDEX_ROWS + 1
     groups = queries.count() // QUERY_ROWS + 1
     part = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")

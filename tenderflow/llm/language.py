@@ -8,7 +8,6 @@ fewest bytes, and is rejected where the runner-up comes close.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 from tenderflow.llm.common import row_of
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 # Texts are compressed in pieces, each starting afresh from the dictionary: in one long
 # stream the text itself would soon take the dictionary's place.
@@ -67,7 +65,7 @@ class Classifier:
             self.compressors.append(zstandard.ZstdCompressor(dict_data=data, compression_params=settings))
 
     def classify(self, text: str | None, margin: float) -> dict:
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return {"language": UNKNOWN, "score": 0.0, "margin": 0.0, "accepted": False}
         data = text.lower().encode(errors="replace")
         pieces = [data[i:i + PIECE] for i in range(0, len(data), PIECE)]

@@ -2,7 +2,8 @@
 
 Documents start in shards dealt out evenly.  In each round those that share a text with
 documents elsewhere ask to move to the shard where most of their copies are.  Moves are
-granted up to quotas: what leaves a shard the other way, plus the room it has.  Documents
+granted up to quotas: what leaves a shard the other way, plus the room it has.  Groups that
+this leaves split are then laid into the room that remains, one after the other.  Documents
 without copies do not care where they are and fill the shards up at the end, so counts
 differ by one at most.
 """
@@ -70,6 +71,43 @@ def propagate(cells: DataFrame, capacity: DataFrame, rounds: int) -> DataFrame:
     return cells
 
 
+def _laid(groups: DataFrame, room: dict[int, int]) -> DataFrame:
+    """(group, shard, n): groups put one after the other into the ``room`` of the shards.
+
+    If there is room to spare, each shard is left so much that the group at its end still fits
+    in whole; else a group may be split where one shard ends and the next begins.
+    """
+    largest, everything = groups.agg(F.coalesce(F.max("n"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
+    reduced = {s: max(0, r - max(0, largest - 1)) for s, r in room.items()}
+    whole = sum(reduced.values()) >= everything
+    parts, begin = [], 0
+    start, n = F.col("start"), F.col("n")
+    for shard, size in sorted((reduced if whole else room).items()):
+        end = begin + size
+        here = (F.when((start >= begin) & (start < end), n).otherwise(0) if whole
+                else F.greatest(F.lit(0), F.least(start + n, F.lit(end)) - F.greatest(start, F.lit(begin))))
+        parts.append(F.struct(F.lit(shard).alias("shard"), here.cast("long").alias("n")))
+        begin = end
+    return running_total(groups, [], F.col("group"), n, "start").select("group", F.inline(F.array(*parts))).filter("n > 0")
+
+
+def _reunited(cells: DataFrame, capacity: DataFrame) -> DataFrame:
+    """Cells in which no more groups are split than the sizes of the shards force.
+
+    Groups that fit in a shard find their place first.  Those larger than a shard are split
+    anyway and take what is left.  Only one number for each shard reaches the driver.
+    """
+    sizes = cells.groupBy("group").agg(F.sum("n").alias("n"), F.count("*").alias("parts"))
+    full = {r.shard: r.capacity for r in capacity.collect()}
+    split = stored(sizes.filter("parts > 1").select("group", "n", (F.col("n") <= min(full.values())).alias("fits")), "shard-split")
+    done = stored(cells.join(split.select("group"), "group", "left_anti").select("group", "shard", "n"), "shard-whole")
+    for fits in (True, False):
+        load = {r.shard: r.load for r in done.groupBy("shard").agg(F.sum("n").alias("load")).collect()}
+        laid = _laid(split.filter(F.col("fits") == fits).select("group", "n"), {s: c - load.get(s, 0) for s, c in full.items()})
+        done = stored(done.unionByName(laid), "shard-cells")
+    return done
+
+
 def _place(at: Column, places: Column) -> Column:
     """The shard of the n-th document, where ``places`` lists how many each shard takes and where they begin."""
     return F.get(F.filter(places, lambda p: (at >= p["start"]) & (at < p["start"] + p["n"])), F.lit(0))["shard"]
@@ -97,7 +135,7 @@ def shard(docs: DataFrame, text: str = "text", shards: int = 8, rounds: int = 8)
     dealt = running_total(measured.select("group", "order"), [], F.col("order"), F.lit(1), "place")
     counted = dealt.groupBy("group", F.pmod("place", F.lit(shards)).cast("int").alias("shard")).agg(F.count("*").alias("n"))
     cells = stored(counted.withColumn("all", F.sum("n").over(Window.partitionBy("group"))).filter("all > 1").drop("all"), "shard-cells")
-    cells = propagate(cells, capacity, rounds)
+    cells = _reunited(propagate(cells, capacity, rounds), capacity)
 
     load = cells.groupBy("shard").agg(F.sum("n").alias("load"))
     free = _places(capacity.join(load, "shard", "left").select("shard", (F.col("capacity") - F.coalesce("load", F.lit(0))).alias("n")), [])
