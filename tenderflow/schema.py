@@ -55,6 +55,10 @@ FOLDER_SNAPSHOT = ("struct<ContractFolderID:string, ProcurementProject:struct<Na
 # The same of a consultation, for snapshots of every kind.
 CONSULTATION_SNAPSHOT = "struct<ProcurementProject:struct<Name:array<string>, BudgetAmount:struct<TaxExclusiveAmount:string>>>"
 
+# State and net budget, for the history of tenders.
+FOLDER_HISTORY = ("struct<ContractFolderStatusCode:string, "
+                  "ProcurementProject:struct<BudgetAmount:struct<TaxExclusiveAmount:string>>>")
+
 TOMBSTONE = "struct<_ref:string, _when:string>"
 
 # Parse levels: which payload schemas (folder, consultation) are read.  ``links``
@@ -63,6 +67,7 @@ PAYLOAD_LEVELS = {
     "entries": (FOLDER_MARK, CONSULTATION_MARK),
     "tender_snapshot": (FOLDER_SNAPSHOT, CONSULTATION_MARK),
     "snapshot": (FOLDER_SNAPSHOT, CONSULTATION_SNAPSHOT),
+    "history": (FOLDER_HISTORY, CONSULTATION_MARK),
     "full": (FOLDER, CONSULTATION),
 }
 
@@ -80,6 +85,7 @@ def page_schema(level: str) -> str:
     ``entries``          links, tombstones and entry heads with payload presence;
     ``tender_snapshot``  as ``entries`` plus the fields of the tender snapshot;
     ``snapshot``         the same fields of every kind of record;
+    ``history``          as ``entries`` plus the state and net budget of folders;
     ``full``             links, tombstones and entries with their whole payload.
     """
     parts = [f"link array<{LINK}>"]
