@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from tenderflow.functions import fields
 from tenderflow.functions.text import clean_text
-from tenderflow.functions.times import instant, xsd_date
+from tenderflow.functions.times import deadline, instant, xsd_date
 from tenderflow.functions.values import plain_decimal
 from tenderflow.operators.components import components
 from tenderflow.operators.landing import with_family
@@ -110,6 +110,47 @@ def supplier_companies(spark: SparkSession, folder: str) -> DataFrame:
     return rooted.join(companies, "root").select("supplier_id", "supplier_name", "company_id", "company_name", "awards", "awarded_net", "company_net")
 
 
+def _kinds(project: Column) -> Column:
+    """Kinds of goods of a project, sorted: the first three digits of its classification codes."""
+    codes = F.transform(project["RequiredCommodityClassification"], lambda c: c["ItemClassificationCode"].substr(1, 3))
+    return F.array_sort(F.array_distinct(F.filter(codes, lambda c: c.rlike("^[0-9]{3}$"))))
+
+
+def call_suppliers(spark: SparkSession, folder: str, after: dt.datetime = dt.datetime(2024, 7, 1), top: int = 10) -> DataFrame:
+    """The suppliers that have won most awards of the same kinds, for every call whose deadline comes after ``after``.
+
+    Awards are added up by supplier and kinds before they meet the calls, and calls of the same
+    kinds share one ranking.  A call's own awards do not count: they are taken off the ranking,
+    which is read that much further down.
+    """
+    status = F.col("e.ContractFolderStatus")
+    period = status["TenderingProcess"]["TenderSubmissionDeadlinePeriod"]
+    snapshot = stored(_tender_snapshot(_feed(spark, folder)), "snapshot")
+    calls = (snapshot.filter((F.col("status") == "VIGENTE") & (status["ContractFolderStatusCode"] == "PUB")
+                             & (deadline(period["EndDate"], period["EndTime"]) > F.lit(after.isoformat()).cast("timestamp_ntz")))
+             .select("family", "entry_id", _kinds(status["ProcurementProject"]).alias("wanted")).filter("size(wanted) > 0"))
+    r = F.col("r")
+    awards = (tables.with_results(snapshot, "family", "entry_id")
+              .select("family", "entry_id", _party_key(F.get(r["WinningParty"]["PartyIdentification"], 0)["ID"]["_VALUE"]).alias("supplier_id"), _kinds(F.col("lot_project")).alias("kinds"),
+                      F.coalesce(plain_decimal(r["AwardedTenderedProject"]["LegalMonetaryTotal"]["TaxExclusiveAmount"]), F.lit(0)).alias("net"))
+              .filter("supplier_id != '' AND size(kinds) > 0"))
+    added = [F.sum("awards").alias("awards"), F.sum("net").cast(MONEY).alias("net")]
+    won = awards.groupBy("supplier_id", "kinds").agg(F.count("*").alias("awards"), F.sum("net").cast(MONEY).alias("net"))
+    # Several common kinds make one match: that on the first of them.
+    fitting = (calls.select("wanted").distinct().withColumn("kind", F.explode("wanted")).join(won.withColumn("kind", F.explode("kinds")), "kind")
+               .filter(F.col("kind") == F.array_min(F.array_intersect("wanted", "kinds"))).groupBy("wanted", "supplier_id").agg(*added))
+    best = lambda *keys: F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("awards"), F.desc("net"), "supplier_id")).cast("int")
+    ranked = fitting.withColumn("place", best("wanted"))
+    own = (awards.join(calls, ["family", "entry_id"]).filter(F.arrays_overlap("wanted", "kinds"))
+           .groupBy("family", "entry_id", "supplier_id").agg(F.count("*").alias("own_awards"), F.sum("net").alias("own_net")))
+    further = own.groupBy("family", "entry_id").agg(F.count("*").alias("further"))
+    listed = (calls.join(further, ["family", "entry_id"], "left").join(ranked, "wanted").filter(F.col("place") <= top + F.coalesce("further", F.lit(0)))
+              .join(own, ["family", "entry_id", "supplier_id"], "left")
+              .select("family", "entry_id", "supplier_id", (F.col("awards") - F.coalesce("own_awards", F.lit(0))).alias("awards"), (F.col("net") - F.coalesce("own_net", F.lit(0))).cast(MONEY).alias("net")))
+    return (listed.filter("awards > 0").withColumn("rank", best("family", "entry_id")).filter(F.col("rank") <= top)
+            .select("family", "entry_id", "rank", "supplier_id", "awards", F.col("net").alias("awarded_net")))
+
+
 def similar_tenders(spark: SparkSession, folder: str, tenths: int = 8) -> DataFrame:
     """Pairs of one buyer's tenders whose subjects share at least ``tenths`` tenths of their words.
 

@@ -89,6 +89,38 @@ def test_supplier_companies(spark, folder, awards):
     same_rows(collect(insights.supplier_companies(spark, folder)), want, [])
 
 
+@pytest.mark.parametrize("name, after, top", [("odd", dt.datetime(2024, 7, 1), 10), ("sf0.001", dt.datetime(2023, 1, 1), 3)])
+def test_call_suppliers(spark, data_root, name, after, top):
+    folder = os.path.join(data_root, name)
+    kinds = lambda project: {c[:3] for c in (M.text(n, "ItemClassificationCode") or "" for n in M.children(project, "RequiredCommodityClassification")) if re.match("[0-9]{3}", c)}
+    deadlines = {(r.family, r.entry_id): r.bid_deadline for r in jobs.submission_deadlines(spark, folder).collect()}
+    amounts = {(r.family, r.entry_id, r.result_pos): r for r in jobs.award_rows(spark, folder).collect()}
+    calls, awards = {}, []
+    for v in M.Feed(folder).snapshot().values():
+        key = v["family"], v["key"]
+        if v["kind"] != "tender" or key not in deadlines:
+            continue
+        body = M.payload(v["entry"])[1]
+        if v["status"] == "VIGENTE" and M.text(body, "ContractFolderStatusCode") == "PUB" and deadlines[key] and deadlines[key] > after:
+            calls[key] = kinds(M.child(body, "ProcurementProject"))
+        for i, _ in enumerate(M.children(body, "TenderResult")):
+            award = amounts[*key, i]
+            lots = [x for x in M.children(body, "ProcurementProjectLot") if M.text(x, "ID") in (None, award.lot)][:1]
+            whole = not lots or M.text(lots[0], "ID") is None
+            if (award.winner_id or "").strip():
+                awards.append((key, award.winner_id.strip().upper(), kinds(M.child(body if whole else lots[0], "ProcurementProject")), award.awarded_net or 0))
+    want = []
+    for key, wanted in calls.items():
+        found = defaultdict(list)
+        for other, supplier, own, net in awards:
+            if other != key and own & wanted:
+                found[supplier].append(net)
+        best = sorted((-len(n), -sum(n), s) for s, n in found.items())[:top]
+        want += [dict(family=key[0], entry_id=key[1], rank=i + 1, supplier_id=s, awards=-n, awarded_net=-net) for i, (n, net, s) in enumerate(best)]
+    assert want
+    same_rows(collect(insights.call_suppliers(spark, folder, after, top)), want, [])
+
+
 def test_similar_tenders(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     subjects = {(r.family, r.entry_id): r for r in jobs.current_tender_snapshot(spark, folder).select("family", "entry_id", insights.clean_text("subject").alias("subject")).collect()}
