@@ -20,16 +20,7 @@ from pyspark.sql import functions as F
 
 from tenderflow.functions.names import expected_head, name_period, next_name
 from tenderflow.session import BROADCAST_ROW_LIMIT, cut_lineage
-from tenderflow.sources.pages import next_link, parse_pages
-
-
-def page_edges(landings_with_xml: DataFrame) -> DataFrame:
-    """``next_page`` of every parseable landing (NULL when its last link is not next).
-
-    Input needs ``landing_id``, ``store``, ``family``, ``member_name`` and ``xml``.
-    Adds ``page_state`` so callers can tell unparsable pages apart.
-    """
-    return edges_of(parse_pages(landings_with_xml, level="links"))
+from tenderflow.sources.pages import next_link
 
 
 def edges_of(parsed: DataFrame) -> DataFrame:
