@@ -98,10 +98,3 @@ def judge(pages: DataFrame, rules: list[Rule], model: PipelineModel | None, url:
         scored = model.transform(ruled.withColumn("grams", ngrams())).withColumn("score", vector_to_array("probability")[1])
     return scored.select("doc", "host", "path", F.col("ruled.rule").alias("rule"),
                          F.coalesce("ruled.allow", F.col("score") >= threshold).alias("allow"), "score")
-
-
-def decided(pages: DataFrame, rules: list[Rule], url: str = "url") -> DataFrame:
-    """The URLs that a rule decides, as a labelled table of ``url`` and ``allow``."""
-    address = F.col(f"`{url}`")
-    parts = pages.select(address.alias("url"), host(address).alias("host"), path(address).alias("path"))
-    return parts.select("url", matching_rule(rules)["allow"].alias("allow")).filter("allow IS NOT NULL")

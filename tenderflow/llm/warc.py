@@ -28,7 +28,6 @@ CHUNK = 16_384
 # memory that reading it takes; 1,000 segments of 64 KiB are 64 MB.
 SEGMENT, RECORDS = 65_536, 1_000
 
-DIGEST = re.compile(r"sha1:([A-Z2-7]{32})")
 
 
 def digest(payload: bytes) -> str:
