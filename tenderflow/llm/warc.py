@@ -11,7 +11,6 @@ import base64
 import gzip
 import hashlib
 import io
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -29,7 +28,6 @@ CHUNK = 16_384
 SEGMENT, RECORDS = 65_536, 1_000
 
 
-
 def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
