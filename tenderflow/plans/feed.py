@@ -8,11 +8,13 @@ landings -> current copies -> heads -> next links -> chain walk -> visited pages
 Only page metadata and next links take part in the walk.  Page texts meet the
 visited-page table by landing id: a table within the broadcast limit is
 broadcast to the texts; a larger one meets the texts after they are parsed where
-they lie, so only parsed rows pruned to the level a query needs are shuffled.
+they lie, so only parsed rows pruned to the level a query needs are shuffled.  A feed
+over the lasting page store reads pages that were parsed when they landed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,7 +25,7 @@ from tenderflow.functions.times import wall_time
 from tenderflow.operators import changes
 from tenderflow.operators.chain import choose_heads, edges_of, resolve_edges, walk_chain
 from tenderflow.operators.landing import current_copies, landing_meta
-from tenderflow.session import BROADCAST_ROW_LIMIT, cut_lineage, keep, spread
+from tenderflow.session import BROADCAST_ROW_LIMIT, broadcast_if_small, cut_lineage, keep, spread
 from tenderflow.sources.pages import change_rows, explode_entries, explode_tombstones, parse_pages
 
 PAGE_KEYS = ["family", "store", "source_ord", "page_pos", "landing_id"]
@@ -38,15 +40,18 @@ class Feed:
     the fixed name of its family.
     With ``combined`` all sources count as one feed: they are ordered by store and family,
     and a record or deletion marker is the same record in every one of them.
+    ``parsed`` reads pages that are parsed already: given a level, it returns them by ``landing_id``.
     """
 
     def __init__(self, feed_pages: DataFrame, copies: DataFrame | None = None, head_name: Column | None = None,
-                 combined: bool = False, broadcast_limit: int = BROADCAST_ROW_LIMIT):
+                 combined: bool = False, broadcast_limit: int = BROADCAST_ROW_LIMIT,
+                 parsed: Callable[[str], DataFrame] | None = None):
         self.pages = feed_pages
         self._given_copies = copies
         self._head_name = head_name
         self._combined = combined
         self._broadcast_limit = broadcast_limit
+        self._parsed_before = parsed
 
     # -- landing and chain ------------------------------------------------------------
     @cached_property
@@ -69,6 +74,9 @@ class Feed:
         the text is parsed first where it lies and only the parsed rows, pruned to
         ``level``, are shuffled to their positions.
         """
+        if self._parsed_before is not None:
+            pages = self._parsed_before(level).select("landing_id", "page_state", "page", "_payload_tokens")
+            return pages.join(broadcast_if_small(meta, self._broadcast_limit), "landing_id")
         text = self.pages.select("landing_id", "xml")
         if meta.count() <= self._broadcast_limit:
             return parse_pages(spread(text.join(F.broadcast(meta), "landing_id"), scan=self.pages), level=level)

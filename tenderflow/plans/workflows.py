@@ -136,8 +136,11 @@ def scheduled_runs(spark: SparkSession, folder: str, dates: list[dt.date] | None
 
 def _store_feed(store: PageStore) -> Feed:
     """The pages of a compacted store as a feed; where a page came from is its id."""
-    pages = store.pages().withColumn("landing_id", F.concat_ws("-", "source", "origin", "member_pos")).withColumnRenamed("page_name", "member_name")
-    return Feed(pages, pages)
+    named = lambda pages: (pages.withColumn("landing_id", F.concat_ws("-", "source", "origin", "member_pos"))
+                           .withColumnRenamed("page_name", "member_name"))
+    parsed = store.parsed()
+    pages = named(parsed("links"))
+    return Feed(pages, pages, parsed=lambda level: named(parsed(level)))
 
 
 def snapshot_after_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,

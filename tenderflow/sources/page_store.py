@@ -8,6 +8,9 @@ runs at the same time cannot both follow the same version.
 Landing pages writes only those pages.  Compaction then reads names and numbers, without page text,
 and rewrites only cells that hold superseded or expired pages; months that have expired as a
 whole leave the store without being read.
+
+Parsed pages lie next to the texts.  A page is parsed once, when parsed pages are first asked for after
+it has landed; later runs read the columns they need from Parquet and parse only new folders.
 """
 
 from __future__ import annotations
@@ -15,13 +18,16 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderflow.functions.names import name_date
 from tenderflow.operators.landing import retention_cutoff
-from tenderflow.session import broadcast_if_small, file_system
+from tenderflow.schema import page_schema
+from tenderflow.session import broadcast_if_small, file_system, spread
+from tenderflow.sources.pages import parse_pages
 
 # ``origin`` is the landing or archive that a page came from.
 PAGE_COLUMNS = ["store", "family", "page_name", "period", "load_seq", "member_pos", "source", "origin", "xml"]
@@ -80,7 +86,7 @@ class PageStore:
     def _write(self, pages: DataFrame) -> dict[str, str]:
         """Write pages to a new folder for each cell; returns the folders."""
         target = f"data/{uuid.uuid4().hex}"
-        pages.select(*PAGE_COLUMNS, _cell().alias("cell")).write.option("compression", "zstd").partitionBy("cell").parquet(f"{self.base}/{target}")
+        pages.withColumn("cell", _cell()).write.option("compression", "zstd").partitionBy("cell").parquet(f"{self.base}/{target}")
         fs, folder = file_system(self.spark, f"{self.base}/{target}")
         names = [s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()]
         written = {n.removeprefix("cell="): f"{target}/{n}" for n in names if n.startswith("cell=")}
@@ -90,8 +96,9 @@ class PageStore:
     def land(self, pages: DataFrame) -> None:
         """Add pages as one new version, next to the copies that the store already has."""
         number, cells = self._version()
-        for cell, folder in self._write(pages).items():
-            cells[cell] = {"folders": cells.get(cell, {"folders": []})["folders"] + [folder], "compact": False}
+        for cell, folder in self._write(pages.select(*PAGE_COLUMNS)).items():
+            held = cells.get(cell, {"folders": []})
+            cells[cell] = held | {"folders": held["folders"] + [folder], "compact": False}
         self._commit(number, cells)
 
     def compact(self, as_of: dt.date | str | None = None, months: int = 5) -> None:
@@ -109,7 +116,7 @@ class PageStore:
         open_ = {c: v for c, v in cells.items() if not v["compact"] or month(c) == limit}
         if open_:
             rewritten = self._newest_copies(open_, cutoff)
-            cells = {c: {"folders": v["folders"], "compact": True} for c, v in cells.items() if c not in rewritten}
+            cells = {c: v | {"compact": True} for c, v in cells.items() if c not in rewritten}
             cells |= {c: {"folders": [f], "compact": True} for c, f in rewritten.items() if f}
         if json.dumps(cells, sort_keys=True) != before:
             self._commit(number, cells)
@@ -128,7 +135,8 @@ class PageStore:
             return {}
         kept = broadcast_if_small(newest.filter(F.col("stay") & F.col("cell").isin(changed)).select("at.file", "at.row"))
         pages = self._read({c: cells[c] for c in changed}).select("*", at)
-        written = self._write(pages.join(kept, (F.col("at.file") == kept["file"]) & (F.col("at.row") == kept["row"]), "left_semi"))
+        newest_pages = pages.join(kept, (F.col("at.file") == kept["file"]) & (F.col("at.row") == kept["row"]), "left_semi")
+        written = self._write(newest_pages.select(*PAGE_COLUMNS))
         return {c: written.get(c) for c in changed}
 
     def merge(self, pages: DataFrame, as_of: dt.date | str | None = None, months: int = 5) -> None:
@@ -136,12 +144,35 @@ class PageStore:
         self.land(pages)
         self.compact(as_of, months)
 
+    def parsed(self) -> Callable[[str], DataFrame]:
+        """Parse the pages that are not parsed yet; returns a reader of all parsed pages of this version.
+
+        The reader takes a level of :func:`tenderflow.schema.page_schema` and reads only the columns of
+        that level.  Rows have the columns of :meth:`pages` but for ``xml``, and those that :func:`tenderflow.sources.pages.parse_pages` adds.
+        """
+        number, cells = self._version()
+        # The first ``covered`` folders of a cell are parsed; folders are only ever added behind them.
+        new = {c: v | {"folders": v["folders"][v.get("covered", 0):]} for c, v in cells.items() if v.get("covered", 0) < len(v["folders"])}
+        if new:
+            texts = self._read(new)
+            for cell, folder in self._write(parse_pages(spread(texts))).items():
+                cells[cell] = cells[cell] | {"parsed": cells[cell].get("parsed", []) + [folder], "covered": len(cells[cell]["folders"])}
+            self._commit(number, cells)
+        folders = [f"{self.base}/{f}" for v in cells.values() for f in v["parsed"]]
+
+        def read(level: str) -> DataFrame:
+            kept = PAGE_SCHEMA.removesuffix(", xml string")
+            schema = f"{kept}, page_state string, page struct<{page_schema(level)}>, _payload_tokens array<string>"
+            return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+        return read
+
     def remove_superseded(self) -> None:
         """Delete the folders that this object wrote and the newest version no longer names.
 
         Folders of earlier runs stay; DataFrames that were read from older versions stop working.
         """
-        used = {f for c in self._version()[1].values() for f in c["folders"]}
+        used = {f for c in self._version()[1].values() for f in c["folders"] + c.get("parsed", [])}
         for folder in sorted(self._made - used):
             fs, path = file_system(self.spark, f"{self.base}/{folder}")
             fs.delete(path, True)

@@ -16,9 +16,11 @@ import feed_model as M
 from test_feed_model import collect, same_rows
 from test_refresh import model_store
 from tenderflow.plans import jobs, workflows
+from tenderflow.plans.refresh import store_candidates
 from tenderflow.sources.links import anchor_hrefs
 from tenderflow.sources.page_store import PAGE_SCHEMA, PageStore
 from tenderflow.sources.pages import parse_pages
+from tenderflow.sources.tables import read_table
 
 FEED = "licitacionesPerfilesContratanteCompleto3"
 
@@ -71,6 +73,33 @@ def test_two_runs_cannot_follow_the_same_version(spark, store):
         store._commit(3, {})
 
 
+def test_pages_are_parsed_once(store, spark, folder):
+    def check():
+        read = store.parsed()
+        for level in ("links", "entries", "tender_snapshot", "full"):
+            columns = ["store", "family", "page_name", "page_state", "page"]
+            text = lambda pages: sorted(map(str, pages.select(*columns).collect()))
+            assert text(read(level)) == text(parse_pages(store.pages(), level=level))
+        return {f for c in store._version()[1].values() for f in c["parsed"]}
+
+    store.merge(store_candidates(read_table(spark, folder, "feed_pages")))
+    first = check()
+    number = store._version()[0]
+    assert check() == first and store._version()[0] == number
+    store.merge(spark.createDataFrame([page("new_20240301_1.atom", 202403, text="<feed><entry><id>1</id></entry></feed>"), page("bad.atom", 202403, text="<feed>")], PAGE_SCHEMA))
+    second = check()
+    assert first < second and len(second - first) == 2
+    store.merge(spark.createDataFrame([page("new_20240301_1.atom", 202404, text="<feed/>")], PAGE_SCHEMA))
+    third = check()
+    assert len(second - third) == len(third - second) == 1
+    store.remove_superseded()
+    assert check() == third
+
+
+def test_an_empty_store_has_no_parsed_pages(store):
+    assert store.parsed()("full").collect() == []
+
+
 def archive(pages):
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w") as z:
