@@ -39,23 +39,43 @@ PHRASES = [
     Template("gpl-name", "gpl", "General Public License"),
 ]
 
-# Grants and notices, with the regions that differ between copies marked.
+# Whole licenses and notices, with the regions that differ between copies marked.  Wording that
+# tells a license from its relatives is mandatory.
 NOTICES = [
-    Template("mit-grant", "mit", """Permission is hereby granted, free of charge, to any person obtaining a copy of this
+    Template("mit", "mit", """Permission is hereby granted, free of charge, to any person obtaining a copy of this
         software and associated documentation files (the "Software"), to deal in the Software without restriction, including
         without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
         Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions: The
         above copyright notice and this permission notice <<beginOptional>>(including the next paragraph)<<endOptional>> shall
-        be included in all copies or substantial portions of the Software."""),
-    Template("isc-grant", "isc", """Permission to use, copy, modify, and<<beginOptional>>/or<<endOptional>> distribute this
+        be included in all copies or substantial portions of the Software. <<beginOptional>>THE SOFTWARE IS PROVIDED "AS IS",
+        WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+        FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL <<var;name="holder";words="1-12">> BE LIABLE
+        FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR
+        IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.<<endOptional>>"""),
+    Template("isc", "isc", """Permission to use, copy, modify, and<<beginOptional>>/or<<endOptional>> distribute this
         software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this
-        permission notice appear in all copies."""),
-    Template("bsd-grant", "bsd", """Redistribution and use in source and binary forms, with or without modification, are permitted
-        provided that the following conditions are met"""),
+        permission notice appear in all copies. <<beginOptional>>THE SOFTWARE IS PROVIDED "AS IS" AND
+        <<var;name="holder";words="1-12">> DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED
+        WARRANTIES OF MERCHANTABILITY AND FITNESS.<<endOptional>>"""),
+    # Other licenses begin with the same two conditions; what follows them tells this one.
+    Template("bsd", "bsd", """Redistribution and use in source and binary forms, with or without modification, are permitted
+        provided that the following conditions are met: <<beginOptional>>1.<<endOptional>> Redistributions of source code must
+        retain the above copyright notice, this list of conditions and the following disclaimer.
+        <<beginOptional>>2.<<endOptional>> Redistributions in binary form must reproduce the above copyright notice, this list
+        of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+        <<beginOptional>><<beginOptional>>3.<<endOptional>> Neither the name of <<var;name="holder";words="1-12">> nor the names
+        of <<var;name="whose";words="1-3">> may be used to endorse or promote products derived from this software without
+        specific prior written permission.<<endOptional>> THIS SOFTWARE IS PROVIDED BY <<var;name="by";words="1-12">> "AS IS"
+        AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
+        FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED."""),
     Template("apache-notice", "apache", """Licensed under the Apache License, Version 2.0
         <<beginOptional>>(the "License"); you may not use this file except in compliance with the License.<<endOptional>>"""),
-    Template("gpl-notice", "gpl", """This <<var;name="work";words="1-4">> is free software<<beginOptional>>: you can redistribute it
-        and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation<<endOptional>>"""),
+    Template("gpl-notice", "gpl", """This <<var;name="work";words="1-4">> is free software: you can redistribute it and/or
+        modify it under the terms of the GNU <<beginOptional>>Lesser<<endOptional>><<beginOptional>>Library<<endOptional>>
+        <<beginOptional>>Affero<<endOptional>> General Public License <<beginOptional>>version
+        <<var;name="number";words="1-2">><<endOptional>> as published by the Free Software Foundation
+        <<beginOptional>>; either version <<var;name="version";words="1-2">> of the License, or (at your option) any later
+        version<<endOptional>>"""),
     Template("gpl-version", "gpl", """licensed under the GNU <<beginOptional>>Lesser<<endOptional>><<beginOptional>>Affero<<endOptional>>
         General Public License <<beginOptional>>, version <<var;name="version";words="1-2">><<endOptional>>"""),
     Template("cc-notice", "cc-by", """Licensed under <<beginOptional>>a<<endOptional>><<beginOptional>>the<<endOptional>> CC BY

@@ -5,6 +5,7 @@ All texts here are made up for the tests.
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -112,6 +113,46 @@ def test_license_places_follow_the_markup():
         licenses.Automaton([licenses.Template("bad", "x", "a <<beginOptional>> b")])
 
 
+# Openings that several licenses share.
+PERL_TERMS = "This module is free software; you can redistribute it and/or modify it under the same terms as Perl itself."
+TWO_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+    the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+    conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this
+    list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."""
+ACKNOWLEDGMENT = " 3. The end-user documentation included with the redistribution, if any, must include the following acknowledgment"
+NO_ENDORSEMENT = """ * Neither the name of the made-up institute nor the names of its contributors may be used to endorse or promote
+    products derived from this software without specific prior written permission."""
+DISCLAIMED = """ THIS SOFTWARE IS PROVIDED BY THE AUTHOR ``AS IS'' AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO,
+    THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED."""
+
+
+def test_licenses_are_told_from_their_relatives(spark):
+    library = """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General
+        Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."""
+    texts = {PERL_TERMS: set(), TWO_CONDITIONS: set(), TWO_CONDITIONS + ACKNOWLEDGMENT + DISCLAIMED: set(), TWO_CONDITIONS + DISCLAIMED: {"bsd"},
+             TWO_CONDITIONS.replace("1.", "*").replace("2.", "*") + NO_ENDORSEMENT + DISCLAIMED: {"bsd"}, library: {"gpl"}}
+    found = licenses.scan(spark.createDataFrame([(t,) for t in texts], "text string")).select("doc.text", "places", "n_words").collect()
+    assert {r.text: {p.label for p in r.places} for r in found} == texts
+    assert all(max(p.words for p in r.places) == r.n_words for r in found if r.places)
+
+
+def test_license_names_equal_a_search_of_every_place(spark, scratch_dir):
+    names = {("mit", "license"): "mit", ("apache", "license"): "apache", ("general", "public", "license"): "gpl"}
+    rng = random.Random(5)
+    texts = [" ".join(rng.choice(["MIT", "license", "Apache", "general", "public", "é", "K", "x_y"]) + rng.choice(["", ",", "\n", "-"])
+                      for _ in range(rng.randrange(60))) for _ in range(200)] + [None, "", "MIT\u00a0license", "mit license" * 3]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    want = {}
+    for i, text in enumerate(texts):
+        lowered = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
+        hits = [(at, label) for at in range(len(words)) for name, label in names.items() if tuple(words[at:at + len(name)]) == name]
+        starts = [at for at, _ in hits]
+        want[i] = (len(words), len(hits), min(starts, default=None), max(starts, default=None), ",".join(sorted({label for _, label in hits})))
+    found = queries.license_scan(spark, scratch_dir).collect()
+    assert {r.doc_id: (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) for r in found} == want
+
+
 def test_mix_meets_its_targets(spark, docs):
     found = mixing.mixture(docs, [5, 2, 1], block_words=16).select("doc.doc_id", "doc.source", "size", "source_size", "target", "taken").toPandas()
     assert (found.taken <= 2 * found["size"]).all()
