@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderflow.functions.names import FAMILIES
@@ -65,15 +65,19 @@ def in_feed_order(rows: DataFrame) -> DataFrame:
             .orderBy("family", "export_pos"))
 
 
-def _arranged(table: DataFrame) -> DataFrame:
+def _arranged(table: DataFrame, counter: Observation | None) -> DataFrame:
     """A table in visiting order within each family, without the columns that say so; others as they are.
 
     Rows are range-partitioned, so part files follow each other by name, however many there are.
+    ``counter`` observes ``rows`` behind that exchange: what comes before it runs twice, as ranges are sampled first.
     """
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows if counter is None else rows.observe(counter, F.count(F.lit(1)).alias("rows"))
+
     if not set(FEED_ORDER) <= set(table.columns):
-        return table
+        return counted(table)
     keys = [F.col(c).asc_nulls_first() for c in ["family", *FEED_ORDER, "result_pos"] if c in table.columns]
-    return table.repartitionByRange(*keys).sortWithinPartitions(*keys).drop(*FEED_ORDER)
+    return counted(table.repartitionByRange(*keys)).sortWithinPartitions(*keys).drop(*FEED_ORDER)
 
 
 def rows_in_file_order(spark: SparkSession, path: str) -> DataFrame:
@@ -91,18 +95,19 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_tables(tables: dict[str, DataFrame], path: str, fmt: str = "parquet", headers: bool = False,
-                 families: tuple[str, ...] = FAMILIES) -> dict[str, str]:
+                 families: tuple[str, ...] = FAMILIES, counters: dict[str, Observation] | None = None) -> dict[str, str]:
     """Write each table under ``path/<name>`` partitioned by family, columns in catalogue order.
 
     With ``headers`` (CSV only), columns are renamed to their export headers and
     rendered as text.  Every family folder of every table exists afterwards: a
     family with no rows gets an empty file that still carries the schema (Parquet)
     or the header line (CSV).  Tables with the columns of ``FEED_ORDER`` are written so that their
-    files, read by name, list the rows in visiting order.  Returns the written folder per table.
+    files, read by name, list the rows in visiting order.  ``counters`` observe the ``rows`` of their tables while these are written.
+    Returns the written folder per table.
     """
     written = {}
     for name, table in tables.items():
-        out = df = _arranged(table)
+        out = df = _arranged(table, (counters or {}).get(name))
         if headers:
             out = format_for_export(df)
             renames = [F.col(f.name).alias((f.metadata or {}).get("header", f.name)) if f.name != "family"

@@ -231,7 +231,7 @@ def ordered_tables(spark: SparkSession, folder: str, out: str | None = None) ->
 def _summary(spark: SparkSession, outcomes: DataFrame, built: dict[str, DataFrame], target: str) -> DataFrame:
     """Write the tables, counting their rows on the way, and summarise the run."""
     counters = {name: Observation(name) for name in built}
-    written = write_tables({n: df.observe(counters[n], F.count(F.lit(1)).alias("rows")) for n, df in built.items()}, target)
+    written = write_tables(built, target, counters=counters)
     counts = spark.createDataFrame([(n, c.get["rows"]) for n, c in counters.items()], "output string, rows bigint")
     return run_summary(outcomes, output_sizes(spark, written), counts)
 

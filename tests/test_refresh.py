@@ -88,12 +88,16 @@ def test_stream_increments_restart_and_replay(spark, folder, scratch_dir):
     same_rows(refreshed("checkpoint-2"), want, [])
 
 
+def as_landed(store):
+    """Pages of a store in the form of landed ones."""
+    return [dict(landing_id=i, store=r["store"], archive="", period=r["period"], load_seq=r["load_seq"],
+                 member_pos=r["member_pos"], member_name=r["page_name"], xml=r["xml"])
+            for i, r in enumerate(store)]
+
+
 def model_snapshot(folder, store):
     """Current tenders of a page store, by the sequential model."""
-    pages = [dict(landing_id=i, store=r["store"], archive="", period=r["period"], load_seq=r["load_seq"],
-                  member_pos=r["member_pos"], member_name=r["page_name"], xml=r["xml"])
-             for i, r in enumerate(store)]
-    feed = M.Feed(folder, pages=pages)
+    feed = M.Feed(folder, pages=as_landed(store))
     return [M.tender_snapshot_row(v) for v in feed.snapshot().values() if v["kind"] == "tender"]
 
 
