@@ -62,30 +62,68 @@ def source_sizes(measured: DataFrame) -> DataFrame:
     return measured.groupBy("source").agg(F.sum("size").alias("source_size"))
 
 
+def _before(amount: str, *keys: str) -> Column:
+    """The sum of ``amount`` over the rows that come before each row by ``keys[-1]``, within the other keys."""
+    order = Window.partitionBy(*keys[:-1]).orderBy(keys[-1]).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(amount).over(order), F.lit(0))
+
+
+def _owned(numbers: DataFrame, owners: DataFrame, count: str, total: int) -> DataFrame:
+    """Join each ``number`` below ``total`` with its owner, as ``nth`` of the owner's numbers.
+
+    In the order of ``of`` each owner has the next ``count`` numbers.  They are found by about
+    4,096 equal stretches of numbers, so the table to join with stays small for any total.
+    """
+    width = max(total // 4096, 1)
+    stretch = lambda number: F.floor(number / width)
+    ranges = owners.withColumn("first", _before(count, "of")).filter(F.col(count) > 0)
+    ranges = ranges.withColumn("stretch", F.explode(F.sequence(stretch(F.col("first")), stretch(F.col("first") + F.col(count) - 1))))
+    nth = F.col("number") - F.col("first")
+    return (numbers.withColumn("stretch", stretch(F.col("number"))).join(ranges, "stretch")
+            .withColumn("nth", nth).filter((F.col("nth") >= 0) & (F.col("nth") < F.col(count))).drop("stretch", "first"))
+
+
+def shard_slots(takes: DataFrame, shard_blocks: int) -> DataFrame:
+    """Which source fills each slot of each output shard: ``shard``, ``slot``, ``of``, ``nth`` and the columns of ``takes``.
+
+    ``takes`` is a stored table of sources ``of`` and how many blocks each ``takes``.  The counts of a
+    shard are a multinomial draw with these weights.  Their sums over all shards miss the plan by about
+    the square root of it, so the last slots of sources drawn too often go to those drawn too
+    rarely: ``nth`` runs from 0 to ``takes`` - 1 for every source.
+    """
+    total = takes.agg(F.sum("takes")).first()[0] or 0
+    ids = takes.sparkSession.range(total)
+    drawn = ids.select(F.floor(F.col("id") / shard_blocks).alias("shard"), F.pmod(F.xxhash64("id", F.lit("source")), F.lit(total)).alias("number"))
+    counts = stored(_owned(drawn, takes, "takes", total).groupBy("shard", "of").agg(F.count("*").alias("n")), "mix-draws")
+    sums = takes.join(counts.groupBy("of").agg(F.sum("n").alias("drawn")), "of", "left").withColumn("drawn", F.coalesce("drawn", F.lit(0)))
+    sums = sums.withColumns({"surplus": F.greatest(F.col("drawn") - F.col("takes"), F.lit(0)), "lack": F.greatest(F.col("takes") - F.col("drawn"), F.lit(0))})
+    sums = stored(sums.withColumn("moved_before", _before("surplus", "of")), "mix-sums")
+    moved = sums.agg(F.sum("surplus")).first()[0] or 0
+
+    placed = running_total(counts, ["of"], F.col("shard"), F.col("n"), "start").withColumns(
+        {"before": _before("n", "shard", "of"), "held": F.sum("n").over(Window.partitionBy("shard"))})
+    placed = placed.join(sums, "of").withColumn("stay", F.greatest(F.least(F.col("takes") - F.col("start"), F.col("n")), F.lit(0)))
+    slot = permuted(F.col("before") + F.col("i"), F.col("held"), F.col("shard")).alias("slot")
+    kept = placed.filter("stay > 0").withColumn("i", F.explode(F.sequence(F.lit(0), F.col("stay") - 1)))
+    kept = kept.select("shard", slot, (F.col("start") + F.col("i")).alias("nth"), *takes.columns)
+    rest = placed.filter("stay < n").withColumn("i", F.explode(F.sequence(F.col("stay"), F.col("n") - 1)))
+    rest = rest.select("shard", slot, (F.col("moved_before") + F.col("start") + F.col("i") - F.col("takes")).alias("number"))
+    given = _owned(rest, sums, "lack", moved).withColumn("nth", F.col("drawn") + F.col("nth"))
+    return kept.unionByName(given.select("shard", "slot", "nth", *takes.columns))
+
+
 def draw(measured: DataFrame, plan: DataFrame, block_words: int, shard_blocks: int = 1024) -> DataFrame:
     """The pieces of documents that the mix takes: row, shard, slot, first word and words.
 
     ``measured`` is a stored table of ``row``, ``order``, ``source`` and ``size``; ``plan`` has the
-    target of each source.  A source takes as many blocks as come nearest its target.  All
-    blocks to take are numbered and shuffled by one permutation, then cut into shards: each
-    shard's counts are a random draw, and over all shards they add up to the plan.
+    target of each source.  A source takes as many blocks as come nearest its target; the n-th of
+    them is found through a permutation of its block numbers.
     """
     blocks = F.ceil(F.col("source_size") / block_words)
-    before = Window.orderBy("source").rowsBetween(Window.unboundedPreceding, -1)
-    counts = (plan.filter("source_size > 0").withColumn("blocks", blocks)
-              .withColumn("takes", F.round(F.col("target") * F.col("blocks") / F.col("source_size")).cast("long")))
-    counts = stored(counts.withColumn("first", F.coalesce(F.sum("takes").over(before), F.lit(0))), "mix-counts")
-    total = counts.agg(F.sum("takes")).first()[0] or 0
-    # A source owns a range of numbers; it is found by the stretches of numbers that it touches.
-    owners = counts.filter("takes > 0").select("source", "blocks", "takes", "first", F.explode(F.sequence(
-        F.floor(F.col("first") / shard_blocks), F.floor((F.col("first") + F.col("takes") - 1) / shard_blocks))).alias("stretch"))
-    drawn = measured.sparkSession.range(total).select(
-        F.floor(F.col("id") / shard_blocks).alias("shard"), F.pmod("id", F.lit(shard_blocks)).alias("slot"),
-        permuted(F.col("id"), F.lit(total)).alias("number")).withColumn("stretch", F.floor(F.col("number") / shard_blocks))
-    nth = F.col("number") - F.col("first")
-    slots = (drawn.join(owners, "stretch").filter((nth >= 0) & (nth < F.col("takes")))
-             .select("shard", "slot", F.xxhash64("source").alias("of"),
-                     permuted(F.pmod(nth, F.col("blocks")), F.col("blocks"), F.xxhash64("source"), F.floor(nth / F.col("blocks"))).alias("block")))
+    takes = stored(plan.filter("source_size > 0").select(F.xxhash64("source").alias("of"), blocks.alias("blocks"), F.round(
+        F.col("target") * blocks / F.col("source_size")).cast("long").alias("takes")), "mix-counts")
+    block = permuted(F.pmod("nth", "blocks"), F.col("blocks"), F.col("of"), F.floor(F.col("nth") / F.col("blocks")))
+    slots = shard_slots(takes, shard_blocks).select("shard", "slot", "of", block.alias("block"))
     placed = running_total(measured.filter("size > 0").select("row", "order", "source", "size"), ["source"], F.col("order"), F.col("size"), "start")
     end = F.col("start") + F.col("size")
     pieces = (placed.select("row", F.xxhash64("source").alias("of"), "start", end.alias("end"), F.explode(F.sequence(

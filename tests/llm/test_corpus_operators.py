@@ -153,6 +153,19 @@ def test_license_names_equal_a_search_of_every_place(spark, scratch_dir):
     assert {r.doc_id: (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) for r in found} == want
 
 
+def test_shard_counts_are_drawn_and_add_up_to_the_plan(spark):
+    plan = {11: 3000, 22: 1500, 33: 499, 44: 1, 55: 0}
+    takes = spark.createDataFrame(list(plan.items()), "of bigint, takes bigint")
+    found = mixing.shard_slots(takes, 50).toPandas()
+    for of, n in plan.items():
+        assert sorted(found[found["of"] == of].nth) == list(range(n))
+    assert len(found) == 5000 and all(sorted(g.slot) == list(range(50)) for _, g in found.groupby("shard"))
+    # 100 shards with 50 draws each at a chance of 0.6: the variance of the counts is near 12.
+    counts = found[found["of"] == 11].groupby("shard").size()
+    assert len(counts) == 100 and 6 < counts.var() < 20
+    assert mixing.shard_slots(takes.filter("takes = 0"), 50).count() == 0
+
+
 def test_mix_meets_its_targets(spark, docs):
     found = mixing.mixture(docs, [5, 2, 1], block_words=16).select("doc.doc_id", "doc.source", "size", "source_size", "target", "taken").toPandas()
     assert (found.taken <= 2 * found["size"]).all()
