@@ -32,6 +32,12 @@ def first_by_key(rows: DataFrame, keys: list[str]) -> DataFrame:
         F.expr(f"min_by({_TOMB_SQL}, {_ORDER_SQL}) FILTER (WHERE is_tomb)").alias("t"))
 
 
+def earliest_by_key(firsts: DataFrame, keys: list[str]) -> DataFrame:
+    """Of several results of :func:`first_by_key` over different pages, the first version and tombstone per key."""
+    order = lambda side: f"struct({side}.source_ord, {side}.page_pos, {side}.item_pos)"
+    return firsts.groupBy(*keys).agg(*[F.expr(f"min_by({s}, {order(s)}) FILTER (WHERE {s} IS NOT NULL)").alias(s) for s in ("v", "t")])
+
+
 def expand_first_versions(keyed: DataFrame) -> DataFrame:
     """Rows of first versions with the first tombstone of their id when it applies.
 

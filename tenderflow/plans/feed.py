@@ -65,7 +65,7 @@ class Feed:
             return keep(self._given_copies.select("store", "family", "member_name", "landing_id"))
         return keep(current_copies(self.landings))
 
-    def _parsed(self, meta: DataFrame, level: str) -> DataFrame:
+    def parsed_pages(self, meta: DataFrame, level: str) -> DataFrame:
         """Pages named by ``meta`` (by landing id), parsed at ``level``, with ``meta``'s columns.
 
         A page table within the broadcast limit is broadcast to the page text, which
@@ -86,7 +86,7 @@ class Feed:
     def edges(self) -> DataFrame:
         """Next page of each current copy, with its parse state (materialised)."""
         meta = self.copies.select("landing_id", "store", "family", "member_name")
-        return keep(edges_of(self._parsed(meta, "links")))
+        return keep(edges_of(self.parsed_pages(meta, "links")))
 
     @cached_property
     def heads(self) -> DataFrame:
@@ -111,7 +111,7 @@ class Feed:
 
     def visited_pages(self, level: str) -> DataFrame:
         """Parsed visited pages with their position columns."""
-        return self._parsed(self.chain.select(*PAGE_KEYS), level)
+        return self.parsed_pages(self.chain.select(*PAGE_KEYS), level)
 
     # -- change log ------------------------------------------------------------------
     def entries(self, level: str = "entries") -> DataFrame:
@@ -135,15 +135,18 @@ class Feed:
         """Per (family, key), or per key of combined sources: the first version ``v`` and the first tombstone ``t``."""
         return changes.first_by_key(self.change_rows(level), ["key"] if self._combined else ["family", "key"])
 
-    def first_versions(self, level: str = "entries") -> DataFrame:
-        """One row per (family, entry_id) with the first version and the tombstone that applies."""
-        firsts = changes.expand_first_versions(self.keyed(level))
+    def first_versions(self, level: str = "entries", keyed: DataFrame | None = None) -> DataFrame:
+        """One row per (family, entry_id) with the first version and the tombstone that applies.
+
+        ``keyed`` is the result of :meth:`keyed` where a job has it already.
+        """
+        firsts = changes.expand_first_versions(self.keyed(level) if keyed is None else keyed)
         return (firsts.withColumn("record_id", last_segment(F.col("entry_id")))
                 .withColumn("updated_at", wall_time(F.col("updated"))))
 
     def first_tombstones(self) -> DataFrame:
         return changes.expand_first_tombstones(self.keyed("entries"))
 
-    def snapshot(self, level: str = "full") -> DataFrame:
+    def snapshot(self, level: str = "full", keyed: DataFrame | None = None) -> DataFrame:
         """First versions with status, effective time and kind."""
-        return changes.classify(changes.with_lifecycle(self.first_versions(level)))
+        return changes.classify(changes.with_lifecycle(self.first_versions(level, keyed)))

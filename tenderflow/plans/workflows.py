@@ -13,6 +13,7 @@ from tenderflow.plans import tables
 from tenderflow.plans.export import rows_in_file_order, write_tables
 from tenderflow.plans.feed import Feed
 from tenderflow.plans.jobs import AS_OF, MONTHS, _codes, _pages, first_link_per_period, snapshot_columns
+from tenderflow.plans.kept_versions import kept_versions
 from tenderflow.plans.refresh import archive_candidates, content_candidates, store_candidates
 from tenderflow.plans.summary import output_sizes, run_summary, stage_outcomes
 from tenderflow.session import cut_lineage, stored, work_path
@@ -242,14 +243,16 @@ def daily_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, mont
     split tenders and results tables and summarise the run.
 
     Give every run the same ``base``: pages of archives that earlier runs loaded stay in its store,
-    and only the newest archive is loaded again.
+    only the newest archive is loaded again, and only records on new or dropped pages are decided again.
     """
+    base = base or work_path(spark, "daily-refresh")
     store = _page_store(spark, folder, base)
     planned = cut_lineage(cat_ops.plan_load(first_link_per_period(spark, folder), store.pages(), months))
     contents = stored(archive_contents(planned_archives(_archives(spark, folder), planned)), "archive-contents")
     store.merge(content_candidates(contents), as_of, months)
     feed = _store_feed(store)
-    built = tables.build_tables(stored(feed.snapshot("full"), "snapshot"), _codes(spark, folder), kinds=("tender",), ordered=True)
+    snapshot = feed.snapshot(keyed=kept_versions(feed, f"{base}/versions-by-record"))
+    built = tables.build_tables(snapshot, _codes(spark, folder), kinds=("tender",), ordered=True)
     outcomes = stage_outcomes(verdicts_of(contents), feed.edges).unionByName(
         planned.agg(F.lit("plan").alias("stage"), F.count(F.lit(1)).alias("ok"), F.lit(0).cast("bigint").alias("failed")))
     return _summary(spark, outcomes, built, out or work_path(spark, "daily-tables"))
