@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -110,29 +112,45 @@ def month_ends(first: str, last: str) -> list[dt.date]:
     return [dt.date(m // 12, m % 12 + 1, 1) - dt.timedelta(days=1) for m in months]
 
 
-def scheduled_runs(spark: SparkSession, folder: str, dates: list[dt.date] | None = None, months: int = MONTHS, base: str | None = None) -> DataFrame:
-    """Run the scheduled refresh once for each of ``dates`` on one lasting page store; returns the store after each run.
-
-    A run sees the listing pages as they were: links up to its own month.  It loads the newest
-    ``months`` archives into an empty store, else only the newest, and then removes expired pages.
-    Archives that cannot be read are listed below ``<base>/problems``, and the run goes on without them.
-    """
-    base = base or work_path(spark, "scheduled-runs")
+def _scheduled(spark: SparkSession, folder: str, dates: list[dt.date], months: int, base: str) -> Iterator[tuple[dt.date, PageStore]]:
+    """Run the scheduled refresh for each of ``dates``; gives the page store as each run leaves it."""
     store = PageStore(spark, f"{base}/pages")
     links = cut_lineage(first_link_per_period(spark, folder))
     archives = _archives(spark, folder).unionByName(read_table(spark, folder, "named_archives"))
-    after = []
-    for as_of in dates or month_ends("2024-01", "2024-06"):
+    for as_of in dates:
         plan = cat_ops.latest_periods(links.filter(F.col("period") <= as_of.year * 100 + as_of.month), months if store.is_empty() else 1)
         contents = stored(archive_contents(planned_archives(archives, plan)), "archive-contents")
         verdicts_of(contents).filter("NOT accepted").write.mode("overwrite").parquet(f"{base}/problems/as_of={as_of}")
         store.merge(content_candidates(contents), as_of, months)
-        after.append(stored(_dated(store.pages()).select(F.lit(as_of).alias("as_of"), "*"), "store-after-run"))
+        yield as_of, store
         store.remove_superseded()
-    result = after[0]
-    for pages in after[1:]:
-        result = result.unionByName(pages)
-    return result
+
+
+def scheduled_runs(spark: SparkSession, folder: str, dates: list[dt.date] | None = None, months: int = MONTHS, base: str | None = None) -> DataFrame:
+    """Run the scheduled refresh once for each of ``dates`` on one lasting page store; returns the store after each run.
+
+    A run sees the listing pages as they were: links up to its own month.  It loads the newest
+    ``months`` archives into an empty store, else only the newest, and then removes expired pages.
+    Archives that cannot be read are listed below ``<base>/problems``, and the run goes on without them.
+    """
+    runs = _scheduled(spark, folder, dates or month_ends("2024-01", "2024-06"), months, base or work_path(spark, "scheduled-runs"))
+    after = [stored(_dated(store.pages()).select(F.lit(as_of).alias("as_of"), "*"), "store-after-run") for as_of, store in runs]
+    return reduce(DataFrame.unionByName, after)
+
+
+def tenders_by_run(spark: SparkSession, folder: str, dates: list[dt.date] | None = None, months: int = MONTHS, base: str | None = None) -> DataFrame:
+    """State and budget of every tender as each scheduled run leaves them, with the date ``as_of`` of the run.
+
+    The runs are those of :func:`scheduled_runs`.  Each carries the records of the run before it on, so
+    it decides only those on new or dropped pages again.
+    """
+    base = base or work_path(spark, "tenders-by-run")
+    after = []
+    for as_of, store in _scheduled(spark, folder, dates or month_ends("2024-04", "2024-06"), months, base):
+        feed = _store_feed(store)
+        tenders = feed.snapshot(keyed=kept_versions(feed, f"{base}/versions-by-record")).filter("kind = 'tender'")
+        after.append(snapshot_columns(tenders).select(F.lit(as_of).alias("as_of"), "*"))
+    return reduce(DataFrame.unionByName, after)
 
 
 def _store_feed(store: PageStore) -> Feed:

@@ -14,7 +14,7 @@ import pytest
 
 import feed_model as M
 from test_feed_model import collect, same_rows
-from test_refresh import model_store
+from test_refresh import model_snapshot, model_store
 from tenderflow.plans import jobs, workflows
 from tenderflow.plans.refresh import store_candidates
 from tenderflow.sources.links import anchor_hrefs
@@ -135,11 +135,12 @@ def test_planned_refresh_takes_planned_archives_only(spark, folder):
     same_rows(collect(workflows.planned_refresh(spark, folder)), want, [])
 
 
-def test_scheduled_runs(spark, folder):
+def model_runs(folder, dates):
+    """The page store after a scheduled run on each of ``dates``."""
     held, want = {}, []
     stores = {a["archive_id"]: a["store"] for t in ("feed_archives", "named_archives") for a in M.read(folder, t)}
     members = [m for t in ("feed_archives", "named_archives") for m in M.archive_members(folder, t) if m["error"] is None]
-    for as_of in workflows.month_ends("2024-01", "2024-06"):
+    for as_of in dates:
         names = planned_names(folder, as_of.year * 100 + as_of.month, 1 if held else 5)
         for m in members:
             name = M.last_segment(m["member_name"])
@@ -153,10 +154,25 @@ def test_scheduled_runs(spark, folder):
         held = {k: v for k, v in held.items() if (M.name_date(k[2]) or cutoff) >= cutoff}
         want += [dict(as_of=as_of, store=s, family=f, page_name=n, period=order[0], load_seq=order[1], page_date=M.name_date(n), xml=xml)
                  for (s, f, n), (order, xml) in held.items()]
+    return want
+
+
+def test_scheduled_runs(spark, folder):
+    want = model_runs(folder, workflows.month_ends("2024-01", "2024-06"))
     assert len({r["as_of"] for r in want}) == 6
     same_rows(collect(workflows.scheduled_runs(spark, folder)), want, [])
 
 
+def test_tenders_by_run(spark, folder):
+    dates, want = workflows.month_ends("2024-04", "2024-06"), []
+    pages = model_runs(folder, dates)
+    for as_of in dates:
+        store = [dict(r, member_pos=0) for r in pages if r["as_of"] == as_of]
+        want += [dict(r, as_of=as_of) for r in model_snapshot(folder, store)]
+    assert want
+    same_rows(collect(workflows.tenders_by_run(spark, folder)), want, [])
+
+
 @pytest.mark.parametrize("partitions", ["8", "3"])
 def test_files_list_the_records_in_visiting_order(spark, folder, partitions):
     records = sorted(M.Feed(folder).snapshot().values(), key=lambda v: (v["source_ord"], v["page_pos"], v["item_pos"]))
