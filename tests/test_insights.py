@@ -13,6 +13,7 @@ from decimal import Decimal
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 import feed_model as M
 from test_feed_model import collect, same_rows
@@ -145,3 +146,24 @@ def test_forecasts_do_about_as_well_as_the_median_at_least(spark, data_root):
     usual = statistics.median(r.awarded_net for r in amounts.values() if r.award_date < since and r.awarded_net)
     error = lambda of: statistics.mean(abs(math.log(of(k)) - math.log(amounts[k].awarded_net)) for k in forecasts if (amounts[k].awarded_net or 0) > 0)
     assert error(forecasts.get) <= 1.2 * error(lambda _: usual)
+
+
+def test_calls_do_not_meet_every_supplier_of_their_kinds(spark):
+    award = lambda n, supplier, *kinds: ("f", f"t{n}", supplier, list(kinds), Decimal(n % 7))
+    rows = [award(n, f"S{n:03}", "450" if n % 2 else "331") for n in range(300)]
+    # Ahead only when both kinds are added up.
+    rows += [award(n, f"BOTH{n % 3}", *kinds) for n, kinds in enumerate([["450"], ["450", "331"], ["331"]] * 3, 300)]
+    awards = spark.createDataFrame(rows, "family string, entry_id string, supplier_id string, kinds array<string>, net decimal(30,4)")
+    wants = {"c1": ["331", "450"], "t301": ["450"], "c2": ["331"]}
+    calls = spark.createDataFrame([("f", c, w) for c, w in wants.items()], "family string, entry_id string, wanted array<string>")
+    want = []
+    for call, kinds in wants.items():
+        nets = defaultdict(list)
+        for _, tender, supplier, has, net in rows:
+            if tender != call and set(has) & set(kinds):
+                nets[supplier].append(net)
+        first = sorted(nets, key=lambda s: (-len(nets[s]), -sum(nets[s]), s))[:4]
+        want += [("f", call, i, s, len(nets[s]), sum(nets[s])) for i, s in enumerate(first, 1)]
+    assert sorted(map(tuple, insights._ranked_suppliers(calls, awards, 4).collect())) == sorted(want)
+    won = awards.groupBy("supplier_id", "kinds").agg(F.count("*").alias("awards"), F.sum("net").alias("net"))
+    assert insights._contenders(calls.selectExpr("wanted", "4 AS places"), won).groupBy("wanted").count().agg(F.max("count")).first()[0] <= 4 * 2 + 3
