@@ -211,3 +211,10 @@ def test_buyer_suppliers_add_up_awards(spark, folder):
     want = {k: (len(g), g.awarded_net.sum()) for k, g in awards.groupby(["buyer", "winner"])}
     found = jobs.buyer_suppliers(spark, folder).collect()
     assert {(r.buyer_tax_id, r.winner_id): (r.awards, r.awarded_net) for r in found} == want and want
+
+
+def test_new_store_takes_in_only_the_newest_copies(spark, folder, scratch_dir):
+    store = workflows._page_store(spark, folder, scratch_dir)
+    names = [tuple(r) for r in store.pages().select("store", "family", "page_name").collect()]
+    assert names and len(names) == len(set(names))
+    assert {r.origin for r in store.pages().collect()} == {r.landing_id for r in jobs.current_page_copies(spark, folder).collect()}
