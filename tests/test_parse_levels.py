@@ -4,13 +4,14 @@ import os
 
 import pytest
 
-from tenderflow.plans import feed, jobs
+from tenderflow.plans import feed, jobs, workflows
 from tenderflow.sources import page_store
 from tenderflow.sources.pages import parse_pages
 
 
 @pytest.mark.parametrize("job, levels", [
     (jobs.visited_entries, ["links", "ids"]),
+    (workflows.refresh_changes, ["tender_snapshot"]),
 ])
 def test_job_parses_what_it_reads(spark, data_root, monkeypatch, job, levels):
     asked = []
