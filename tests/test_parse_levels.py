@@ -12,6 +12,7 @@ from tenderflow.sources.pages import parse_pages
 @pytest.mark.parametrize("job, levels", [
     (jobs.visited_entries, ["links", "ids"]),
     (workflows.refresh_changes, ["tender_snapshot"]),
+    (jobs.record_id_segments, ["ids"]),
 ])
 def test_job_parses_what_it_reads(spark, data_root, monkeypatch, job, levels):
     asked = []
