@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tenderflow.plans import feed, jobs, workflows
+from tenderflow.plans import feed, insights, jobs, workflows
 from tenderflow.sources import page_store
 from tenderflow.sources.pages import parse_pages
 
@@ -13,6 +13,7 @@ from tenderflow.sources.pages import parse_pages
     (jobs.visited_entries, ["links", "ids"]),
     (workflows.refresh_changes, ["tender_snapshot"]),
     (jobs.record_id_segments, ["ids"]),
+    (insights.similar_tenders, ["links", "buyer"]),
 ])
 def test_job_parses_what_it_reads(spark, data_root, monkeypatch, job, levels):
     asked = []
