@@ -10,6 +10,7 @@ import io
 import os
 import zipfile
 
+import pyarrow.parquet as pq
 import pytest
 
 import feed_model as M
@@ -218,3 +219,15 @@ def test_new_store_takes_in_only_the_newest_copies(spark, folder, scratch_dir):
     names = [tuple(r) for r in store.pages().select("store", "family", "page_name").collect()]
     assert names and len(names) == len(set(names))
     assert {r.origin for r in store.pages().collect()} == {r.landing_id for r in jobs.current_page_copies(spark, folder).collect()}
+
+
+def test_long_texts_lie_in_several_row_groups(spark, scratch_dir):
+    """A task reads whole row groups, so one large group would be parsed by a single core."""
+    store = PageStore(spark, os.path.join(scratch_dir, "store"))
+    # Text made up for the test: digests, which hardly shrink when they are compressed.
+    text = F.expr("array_join(transform(sequence(1, 1000), i -> sha2(concat(id, '-', i), 256)), '')")
+    store.land(spark.range(0, 400, 1, 1).select(
+        F.lit("s").alias("store"), F.lit("f").alias("family"), F.concat(F.lit("page_"), "id").alias("page_name"), F.lit(202401).alias("period"),
+        F.lit(1).cast("bigint").alias("load_seq"), F.col("id").cast("int").alias("member_pos"), F.lit("store").alias("source"), F.col("id").alias("origin"), text.alias("xml")))
+    (file,) = {r[0] for r in store.pages().select("_metadata.file_path").distinct().collect()}
+    assert pq.ParquetFile(file.removeprefix("file:")).num_row_groups > 1
