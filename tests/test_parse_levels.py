@@ -14,6 +14,7 @@ from tenderflow.sources.pages import parse_pages
     (workflows.refresh_changes, ["tender_snapshot"]),
     (jobs.record_id_segments, ["ids"]),
     (insights.similar_tenders, ["links", "buyer"]),
+    (jobs.column_projection, ["links", "tender"]),
 ])
 def test_job_parses_what_it_reads(spark, data_root, monkeypatch, job, levels):
     asked = []
