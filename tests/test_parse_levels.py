@@ -15,6 +15,7 @@ from tenderflow.sources.pages import parse_pages
     (jobs.record_id_segments, ["ids"]),
     (insights.similar_tenders, ["links", "buyer"]),
     (jobs.column_projection, ["links", "tender"]),
+    (insights.supplier_companies, ["links", "awards"]),
 ])
 def test_job_parses_what_it_reads(spark, data_root, monkeypatch, job, levels):
     asked = []
