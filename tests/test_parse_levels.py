@@ -16,6 +16,7 @@ from tenderflow.sources.pages import parse_pages
     (insights.similar_tenders, ["links", "buyer"]),
     (jobs.column_projection, ["links", "tender"]),
     (insights.supplier_companies, ["links", "awards"]),
+    (jobs.feed_tombstones, ["tombstones"]),
 ])
 def test_job_parses_what_it_reads(spark, data_root, monkeypatch, job, levels):
     asked = []
